@@ -21,9 +21,12 @@ def parse_payload(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def is_object(v: Column) -> Column:
-    """True when the parsed payload is a JSON object (not an array, scalar or parse failure)."""
-    return F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False))
+def is_object(v: Column, text: Column) -> Column:
+    """True when ``text`` parsed (``v`` not null) and its first non-blank character is '{'.
+
+    Valid JSON whose text opens with a brace is an object; this avoids walking the value.
+    """
+    return F.coalesce(v.isNotNull() & text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
 
 
 def has_key(v: Column, key: str) -> Column:

@@ -113,9 +113,13 @@ def md5_unit(salt: str, key: Column) -> Column:
     return F.conv(digest, 16, 10).cast("double") / F.lit(float(1 << 32))
 
 
-def hash_unit(seed: int, key: Column) -> Column:
-    """A fast uniform value in [0, 1) from a 64-bit hash of (seed, key)."""
-    h = F.xxhash64(F.lit(seed), key)
+def hash_unit(seed: int, key: Column, purpose: str) -> Column:
+    """A fast uniform value in [0, 1) from a 64-bit hash of (purpose, seed, key).
+
+    ``purpose`` keeps draws for different uses independent under one seed: a sample and a
+    split of that sample must not read the same value.
+    """
+    h = F.xxhash64(F.lit(purpose), F.lit(seed), key)
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
 
 
@@ -151,7 +155,7 @@ def random_sample(rows: DataFrame, n: int, seed: int, key: str = "line_no") -> D
     Every row gets a seeded hash value; the n smallest are kept.  Each subset of size n is
     equally likely as long as the hash behaves as a random function of the key.
     """
-    tagged = rows.withColumn("_r", hash_unit(seed, F.col(key)))
+    tagged = rows.withColumn("_r", hash_unit(seed, F.col(key), "sample"))
     return smallest_by(tagged, n, "_r", key).drop("_r")
 
 
@@ -165,5 +169,5 @@ def keyed_split(rows: DataFrame, train_share: float = 0.6, salt: str = "1291", k
 def seeded_split(rows: DataFrame, weights: tuple[float, float], seed: int, key: str = "line_no"):
     """Two frames split by a seeded hash of the key, in about the given proportions."""
     share = weights[0] / (weights[0] + weights[1])
-    u = hash_unit(seed, F.col(key))
+    u = hash_unit(seed, F.col(key), "split")
     return rows.where(u < F.lit(share)), rows.where(u >= F.lit(share))

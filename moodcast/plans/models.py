@@ -58,6 +58,17 @@ class TrainingReport:
     test: DataFrame | None = None
 
 
+def spread(df: DataFrame, key: str = "line_no") -> DataFrame:
+    """Hash-partition rows over the cluster's cores before iterative fitting.
+
+    A sample can sit in a few input splits; every optimiser pass would then run on those
+    few tasks.  Placement by key is deterministic, so a fit sees the same partitions on
+    every run.
+    """
+    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(n, key)
+
+
 def sample_and_split(rows: DataFrame, max_rows: int, seed: int, train_share: float, salt: str = SPLIT_SALT):
     """Uniform sample of at most ``max_rows`` rows, split by a keyed hash into train and test."""
     sample = TD.random_sample(rows, max_rows, seed)
@@ -85,8 +96,8 @@ def train_sentiment_model(
         TD.rejected_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
     rows = TD.training_rows_from(parsed, clean_text)
     train, test = sample_and_split(rows, max_rows, seed, train_share)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    test = test.persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    test = spread(test).persist(StorageLevel.MEMORY_AND_DISK)
     model = sentiment_pipeline().fit(train)
     lr_model = model.stages[-1]
     history = list(lr_model.summary.objectiveHistory) if lr_model.hasSummary else []

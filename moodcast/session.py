@@ -68,6 +68,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
+def path_size(spark: SparkSession, path: str) -> int:
+    """Total bytes stored under a path (a file or a folder)."""
+    fs, hpath = _hadoop_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster file system."""
     fs, hpath = _hadoop_path(spark, path)
