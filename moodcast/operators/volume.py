@@ -45,7 +45,7 @@ def running_totals(batches: DataFrame, order: str = "arrival_hour", size: str =
 
 def late_arrivals(posts: DataFrame, lookback_hours: int = 3) -> DataFrame:
     """Posts per creation hour and those arriving after hour + lookback, too late to publish."""
-    late = F.unix_seconds(F.col("broker_ts")) > F.col("hour_ts") + F.lit(lookback_hours * 3600)
+    late = F.col("broker_ts") > F.timestamp_seconds(F.col("hour_ts") + F.lit(lookback_hours * 3600))
     return posts.groupBy(F.col("hour_ts").alias("ts")).agg(
         F.count(F.lit(1)).alias("posts"), F.count_if(late).alias("late_posts")
     )

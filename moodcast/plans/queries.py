@@ -486,6 +486,7 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     report = MD.train_sentiment_model(
         _lines(spark, data_dir), model_path=path, quarantine_path=fresh_dir(spark, "training-quarantine")
     )
+    J.register_sentiment_model(spark, data_dir, path)
     return spark.createDataFrame(
         [(report.train_rows, report.test_rows, report.accuracy)], "train_rows bigint, test_rows bigint, accuracy double"
     )
