@@ -86,19 +86,38 @@ def first_rows(df: DataFrame, n: int, group: str = "model_tag", order: str = "sc
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def area_under_roc(scored: DataFrame, score: str = "score", group: str = "model_tag") -> DataFrame:
+def area_under_roc(scored: DataFrame, score: str = "score", group: str = "model_tag", ranges: int = 256) -> DataFrame:
     """Exact ROC area per group: P(score of a positive > score of a negative), ties half.
 
-    Rows are first reduced to one count pair per (group, score).  Distinct scores are then
-    ranked by a range-partitioned sort and every score learns how many negatives lie below
-    it through a running sum; the running sum is computed per group over the distinct
-    scores, whose number is bounded by the score resolution, not by the row count.
+    Rows are reduced to one (positives, negatives) pair per distinct score.  Each score then
+    needs the number of negatives with a lower score, a running sum in score order.  To keep
+    that sum distributed, distinct scores are cut into ``ranges`` score ranges per group at
+    approximate quantiles; the sum runs inside each range, plus an offset summed over the
+    (few) ranges below it.  Approximate cut points only affect balance, never the result.
     """
     counts = scored.groupBy(group, score).agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
     )
-    w = Window.partitionBy(group).orderBy(F.col(score)).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    cuts = [i / ranges for i in range(1, ranges)]
+    bounds = counts.groupBy(group).agg(F.percentile_approx(score, cuts, 10_000).alias("_cuts"))
+    tagged = (
+        counts.join(bounds, group)
+        .withColumn("_r", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(score))))
+        .drop("_cuts")
+    )
+    below_range = Window.partitionBy(group).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        tagged.groupBy(group, "_r")
+        .agg(F.sum("neg").alias("_range_neg"))
+        .withColumn("_offset", F.coalesce(F.sum("_range_neg").over(below_range), F.lit(0)))
+        .drop("_range_neg")
+    )
+    below_in_range = Window.partitionBy(group, "_r").orderBy(F.col(score)).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (
+        tagged.withColumn("_inside", F.coalesce(F.sum("neg").over(below_in_range), F.lit(0)))
+        .join(offsets, [group, "_r"])
+        .withColumn("neg_below", F.col("_offset") + F.col("_inside"))
+    )
     return (
         ranked.groupBy(group)
         .agg(

@@ -167,7 +167,11 @@ def fit_word2vec_lenient(df: DataFrame, min_count: int, **kw):
 def word_vector_rows(rows: DataFrame, min_count: int = 100, seed: int = SAMPLE_SEED) -> DataFrame:
     """Rows with ``base_words`` and their mean word vector ``vector`` (array of 100 doubles)."""
     words = FE.base_words(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_word2vec_lenient(words, min_count=min_count, seed=seed)
+    # One partition per 100,000 rows (at most one per core): the fit is exact on one
+    # partition, and large inputs are split rather than sent to a single task.
+    n_rows = words.count()
+    parts = max(1, min(words.sparkSession.sparkContext.defaultParallelism, -(-n_rows // 100_000)))
+    model = fit_word2vec_lenient(words, min_count=min_count, seed=seed, num_partitions=parts)
     return FE.mean_word_vectors(words, model)
 
 
