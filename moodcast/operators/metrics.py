@@ -98,13 +98,16 @@ def area_under_roc(scored: DataFrame, score: str = "score", group: str = "model_
     counts = scored.groupBy(group, score).agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
     )
-    cuts = [i / ranges for i in range(1, ranges)]
-    bounds = counts.groupBy(group).agg(F.percentile_approx(score, cuts, 10_000).alias("_cuts"))
-    tagged = (
-        counts.join(bounds, group)
-        .withColumn("_r", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(score))))
-        .drop("_cuts")
-    )
+    if ranges <= 1:
+        tagged = counts.withColumn("_r", F.lit(0))
+    else:
+        cuts = [i / ranges for i in range(1, ranges)]
+        bounds = counts.groupBy(group).agg(F.percentile_approx(score, cuts, 10_000).alias("_cuts"))
+        tagged = (
+            counts.join(bounds, group)
+            .withColumn("_r", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(score))))
+            .drop("_cuts")
+        )
     below_range = Window.partitionBy(group).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         tagged.groupBy(group, "_r")
