@@ -58,14 +58,20 @@ class TrainingReport:
     test: DataFrame | None = None
 
 
+# Rows per partition for iterative fits.  Every optimiser pass is one job over the
+# partitions; small inputs in many partitions pay scheduling costs on each of hundreds of
+# passes, large inputs in few partitions leave cores idle.
+ROWS_PER_FIT_PARTITION = 50_000
+
+
 def spread(df: DataFrame, key: str = "line_no") -> DataFrame:
-    """Hash-partition rows over the cluster's cores before iterative fitting.
+    """Hash-partition rows for iterative fitting: one partition per 50,000 rows, at most
+    one per core.
 
-    A sample can sit in a few input splits; every optimiser pass would then run on those
-    few tasks.  Placement by key is deterministic, so a fit sees the same partitions on
-    every run.
+    Placement by key is deterministic, so a fit sees the same partitions on every run.
     """
-    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    cores = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    n = max(1, min(cores, -(-df.count() // ROWS_PER_FIT_PARTITION)))
     return df.repartition(n, key)
 
 
@@ -147,7 +153,7 @@ def train_polarity_tree(lines: DataFrame, max_rows: int = MAX_TRAINING_ROWS, see
     """Decision tree on 10,000 hashed terms of three-class rows; returns scored test rows."""
     rows = TD.polarity_training_rows(lines).withColumn("label_d", F.col("label").cast("double"))
     train, test = sample_and_split(rows, max_rows, seed, TRAIN_SHARE)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     tree = DecisionTreeClassifier(labelCol="label_d", featuresCol="features", seed=seed)
     model = Pipeline(stages=[FE.tokenizer(), FE.stop_words_remover(), FE.hashing_tf(10_000), tree]).fit(train)
     return model.transform(test)
@@ -183,7 +189,7 @@ def train_word2vec_logistic(lines: DataFrame, max_rows: int = 5000, min_count: i
     rows = TD.random_sample(TD.binary_training_rows(lines), max_rows, seed)
     vec = word_vector_rows(rows, min_count, seed).withColumn("features", array_to_vector("vector"))
     train, test = TD.seeded_split(vec, (0.6, 0.4), seed)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     lr = LogisticRegression(maxIter=100, regParam=0.001, elasticNetParam=0.0001, family="binomial")
     model = lr.fit(train)
 
@@ -208,7 +214,7 @@ def train_linear_svm(lines: DataFrame, max_rows: int = 10_000, min_count: int =
     """
     rows = TD.random_sample(TD.squeezed_binary_rows(lines), max_rows, seed)
     vec = word_vector_rows(rows, min_count, seed).withColumn("features", array_to_vector("vector"))
-    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
+    vec = spread(vec).persist(StorageLevel.MEMORY_AND_DISK)
     model = LinearSVC(maxIter=1000, regParam=0.001).fit(vec)
     r = model.transform(vec).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") != F.col("label").cast("double")).alias("bad")
@@ -248,7 +254,7 @@ def tune_hashing_logistic(lines: DataFrame, seed: int = SAMPLE_SEED, folds: int
     train = rows.where(F.col("split") == "train").withColumn(
         "fold", F.pmod(F.xxhash64(F.lit(seed), F.col("line_no")), F.lit(folds)).cast("int")
     )
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     test = rows.where(F.col("split") == "test")
     hashing = FE.hashing_tf()
     lr = LogisticRegression(maxIter=10, elasticNetParam=0.025, family="binomial")
