@@ -78,3 +78,17 @@ def range_columns(ts: Column, freq: str = "1h") -> dict[str, Column]:
     low = range_label(ts)
     top = range_label(ts + F.lit(width))
     return {"drange_low": low, "drange_top": top, "date_range": F.concat_ws(" - ", low, top)}
+
+
+def to_local(ts: Column, tz: str = "UTC") -> Column:
+    """Shift an instant to the wall-clock time of zone ``tz`` (a named zone, so daylight
+    saving is applied per instant)."""
+    return F.from_utc_timestamp(ts, tz)
+
+
+def floor_hour(ts: Column, tz: str = "UTC") -> Column:
+    """The start of the hour holding the instant, with hours counted in zone ``tz``.
+
+    For zones whose offset is a whole number of hours this equals the UTC floor.
+    """
+    return F.to_utc_timestamp(F.date_trunc("hour", F.from_utc_timestamp(ts, tz)), tz)

@@ -116,3 +116,25 @@ def spread_hours(df: DataFrame, hours: int, ts: str = "ts") -> DataFrame:
         return df.limit(0)
     offsets = F.sequence(F.lit(0), F.lit(hours - 1))
     return df.withColumn("_i", F.explode(offsets)).withColumn(ts, F.col(ts) + F.col("_i") * 3600).drop("_i")
+
+
+def register_posts(posts: DataFrame, name: str = "tweets") -> None:
+    """Expose posts (tweet, sentence, created_at, ...) to SQL as a temporary view."""
+    posts.createOrReplaceTempView(name)
+
+
+def recent_keyword_posts_sql(spark, keywords: Sequence[str], as_of, lookback_hours: int = 3, view: str = "tweets") -> DataFrame:
+    """The refresh's selection in SQL: posts of recent hours whose cleaned text holds a keyword.
+
+    Keywords and times are bound as named parameters, never spliced into the text, so a
+    keyword is always a literal.  Catalyst plans it exactly like the DataFrame form.
+    """
+    args = {f"k{i}": k for i, k in enumerate(keywords)}
+    matches = " OR ".join(f"contains(lower(sentence), :k{i})" for i in range(len(keywords))) or "false"
+    args["cut"] = as_of
+    query = (
+        f"SELECT * FROM {view} "
+        f"WHERE date_trunc('HOUR', created_at) >= :cut - make_interval(0, 0, 0, 0, {int(lookback_hours)}) "
+        f"AND ({matches})"
+    )
+    return spark.sql(query, args=args)

@@ -162,3 +162,31 @@ def test_arrivals_and_accumulation(spark, odd, model):
     assert [r[2] for r in acc] == sorted(r[2] for r in acc)
     assert acc[-1][2] == total
     assert sum(r[1] for r in acc) == total
+
+
+def _kind(m):
+    o = m["o"]
+    if not m["obj"]:
+        return "malformed"
+    for key, kind in (("delete", "delete"), ("limit", "limit"), ("text", "status")):
+        if key in o:
+            return kind
+    return "other"
+
+
+def test_decode_messages(spark, odd, model):
+    want = []
+    for m in model["messages"]:
+        k = _kind(m)
+        st = k == "status"
+        sid = m["o"].get("id") if st else None
+        want.append(
+            (
+                m["row"]["kafka_partition"], m["row"]["msg_offset"], k,
+                sid if isinstance(sid, int) else None, m["uid"] if st else None,
+                m["text"] if st else None, m["created_raw"] if st else None,
+            )
+        )
+    ok, a, b = same_multiset(rows_of(Q.decode_messages(spark, odd)), want)
+    assert ok, (a, b)
+    assert len(want) == Q.decode_messages(spark, odd).count()
