@@ -53,9 +53,8 @@ def format_iso_utc(ts: Column) -> Column:
 
 def parse_iso_utc(c: Column) -> Column:
     """Parse 'yyyy-MM-ddTHH:mm:ss' (any offset suffix ignored) as a UTC instant."""
-    return F.to_utc_timestamp(
-        F.try_to_timestamp(F.substring(c, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz"),
-        "UTC",
+    return F.try_to_timestamp(
+        F.concat(F.substring(c, 1, 19), F.lit("+0000")), F.lit("yyyy-MM-dd'T'HH:mm:ssZ")
     )
 
 
