@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodcast.functions.text import clean_text
-from moodcast.functions.times import floor_minute, hour_epoch, utc_wall_time
+from moodcast.functions.times import utc_wall_time
 from moodcast.operators import keywords as KW
 from moodcast.operators import messages as M
 from moodcast.sources.tables import WatchTerms
@@ -151,7 +151,7 @@ def hourly_sentiment(
         scored.withWatermark("created_at", watermark)
         .groupBy(F.window("created_at", "1 hour"))
         .agg(*aggs)
-        .select(F.unix_seconds(F.col("window.start")).alias("ts"), *[a for a in _agg_names(len(terms.keywords))])
+        .select(F.unix_seconds(F.col("window.start")).alias("ts"), *_agg_names(len(terms.keywords)))
     )
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
@@ -206,22 +206,3 @@ ACCUMULATED_SCHEMA = "tweet string, sentence string, created_at timestamp, broke
 def read_accumulated(spark: SparkSession, table_path: str) -> DataFrame:
     """The accumulated posts with the batch that appended them."""
     return spark.read.schema(ACCUMULATED_SCHEMA).parquet(table_path)
-
-
-def hour_of(ts_col):
-    """Timestamp of the UTC hour holding an instant."""
-    return F.timestamp_seconds(hour_epoch(ts_col))
-
-
-__all__ = [
-    "accumulate",
-    "batch_metrics",
-    "floor_minute",
-    "hourly_sentiment",
-    "ingest",
-    "publish_topic",
-    "read_accumulated",
-    "read_hourly_sentiment",
-    "run_to_end",
-    "score",
-]
