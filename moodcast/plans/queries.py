@@ -107,12 +107,23 @@ def archive_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages the ingest cannot archive, counted by first reason; rejects are quarantined."""
+    """Messages the ingest cannot archive, counted by first reason; rejects are quarantined.
+
+    The log is parsed once, for the quarantine write.  Reject counts are read back from the
+    quarantine table, and the 'ok' count is the log's row count (from Parquet metadata)
+    minus the rejects.
+    """
     topic = _terms(spark, data_dir).topic
     reasons = M.with_reject_reason(_raw(spark, data_dir), topic)
     rejected = reasons.where(F.col("reason") != "ok").select("kafka_partition", "msg_offset", "value", "reason")
-    rejected.write.mode("overwrite").parquet(fresh_dir(spark, "quarantine"))
-    return M.reason_counts(reasons)
+    path = fresh_dir(spark, "quarantine")
+    rejected.write.mode("overwrite").parquet(path)
+    quarantined = spark.read.schema("kafka_partition int, msg_offset bigint, value binary, reason string").parquet(path)
+    counts = [(r.reason, r.messages) for r in M.reason_counts(quarantined).collect()]
+    total = read_table(spark, data_dir, "raw_messages", spread_small=False).count()
+    ok = total - sum(n for _, n in counts)
+    rows = ([("ok", ok)] if ok else []) + counts
+    return spark.createDataFrame(rows, "reason string, messages bigint")
 
 
 def hourly_topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
