@@ -25,11 +25,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodcast.llm.components import connected_components
-from moodcast.llm.documents import stored
+from moodcast.llm.documents import read_documents, stored
 from moodcast.llm.word_hashes import BLANK_SEPARATED, mixed, text_slices, windows, words_of
 
 # Sets of similar size share the cuts of the hash range; bands of size grow by this ratio.
@@ -345,8 +345,6 @@ def one_of_each(documents: DataFrame, components: DataFrame) -> DataFrame:
     return documents.join(dropped, "doc_id", "left_anti")
 
 
-def word_shingle_links(spark, data_dir: str) -> DataFrame:
+def word_shingle_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of the documents table: four-word shingles, similarity 0.85 or more."""
-    from moodcast.llm.documents import read_documents
-
     return jaccard_components(read_documents(spark, data_dir), shingle_words=4, percent=85)
