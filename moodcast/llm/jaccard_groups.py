@@ -7,13 +7,16 @@ more.  The join returns connected components and finds every link:
 2. Nodes are partitioned so that linked nodes always meet.  A set's shingles are dealt over
    ranges of their hash values.  At the required similarity two sets differ in a bounded number
    of shingles, hence in at most as many ranges, and they have more ranges than that.  So
-   linked sets agree on a whole range, whose hash is their common signature.  Unrelated sets
-   do not, even if they share long passages.
+   linked sets agree on a whole range, whose hash is their common signature.  Shingles that very
+   many documents have are left out of the ranges, which takes nothing from the argument and keeps
+   unrelated sets apart.
 3. Within a partition, similar sets form small groups.  The union of each group's shingles is a
    row of the token-group matrix.  A set's overlap with that union bounds its overlap with
    every member, and only groups whose bound suffices are opened and compared.
 
-Partitions beyond a block size are cut into blocks, and every pair of blocks is a task.
+A partition is a connected part of the graph of common signatures.  Where chance agreements have
+chained more sets than a block holds, the sets of each single signature are compared instead.  Cells
+beyond a block size are cut into blocks, and every pair of blocks is compared by itself.
 """
 
 from __future__ import annotations
@@ -38,6 +41,9 @@ BAND_RATIO = 1.3
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1_000_000
 # Sets in one row of the token-group matrix.
 GROUP_SETS = 32
+# A shingle is common if about this share of the sets has it.  There can't be more common
+# shingles than the average set has, divided by this share, so they fit on every executor.
+COMMON_SHARE = 0.002
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -93,33 +99,39 @@ def _cuts(band: int, percent: int) -> Cuts:
     return Cuts(band, np.zeros(0, np.uint64), 1)
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which linked sets have at least one in common.
+def signatures(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """Hashes of which linked sets have at least one in common, given the sorted common shingles.
 
     Of two linked sets, at least one full range of either is untouched by their differences if
     that set has more full ranges than shingles it may differ in.  The few sets that don't are
-    also given their smallest shingles, of which two linked sets share one.
+    also given their first shingles in an order that has common ones last; two linked sets
+    share one of these.
     """
     n = len(shingles)
     if not n:
         return shingles
+    usual = np.zeros(n, bool)
+    if len(common):
+        usual = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
+    rare = shingles[~usual]
     band = max(0, int(math.log(n) / math.log(BAND_RATIO)) - 1)
     while _first_size(band + 1) <= n:
         band += 1
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(mixed(shingles), out=sums[1:])
+    sums = np.zeros(len(rare) + 1, np.uint64)
+    np.cumsum(mixed(rare), out=sums[1:])
     out = []
     for own in (band, band + 1):
         if own > band and 100 * n < percent * _first_size(own):
             break
         cuts = _cuts(own, percent)
-        at = np.concatenate([[0], np.searchsorted(shingles, cuts.bounds), [n]])
+        at = np.concatenate([[0], np.searchsorted(rare, cuts.bounds), [len(rare)]])
         full = np.flatnonzero(np.diff(at) >= cuts.least)
         tag = np.uint64(own << 32)
         out.append(mixed(sums[at[full + 1]] - sums[at[full]] + mixed(full.astype(np.uint64) + tag + np.uint64(1))))
         if len(full) <= _most_differing(n, n * 100 // percent, percent):
             first = n - -(-percent * n // 100) + 1
-            out.append(mixed(shingles[:first] ^ mixed(np.array([tag], np.uint64))))
+            ordered = np.concatenate([rare, shingles[usual]])[:first]
+            out.append(mixed(ordered ^ mixed(np.array([tag], np.uint64))))
     return np.concatenate(out)
 
 
@@ -141,7 +153,30 @@ def _profiles(size: int):
     return run
 
 
-def _signed(size: int, percent: int):
+def _frequent(size: int):
+    """The shingles that many sets of a batch have, and in how many; 0 counts all sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list({_node(s): s for s in shingle_sets(batch["text"], size) if len(s)}.values())
+            values, counts = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
+            many = counts >= max(3, COMMON_SHARE * len(sets))
+            columns = [np.append(values[many].view(np.int64), 0), np.append(counts[many], len(sets))]
+            yield pa.RecordBatch.from_arrays(columns, names=["shingle", "sets"])
+
+    return run
+
+
+def common_shingles(texts: DataFrame, size: int) -> np.ndarray:
+    """The shingles that about ``COMMON_SHARE`` of the distinct sets or more have, sorted."""
+    counts = texts.select("text").mapInArrow(_frequent(size), "shingle long, sets long").groupBy("shingle").agg(F.sum("sets").alias("sets"))
+    counts = stored(counts, "frequent-shingles")
+    total = counts.where("shingle = 0").agg(F.max("sets")).first()[0] or 0
+    found = counts.where((F.col("shingle") != 0) & (F.col("sets") >= max(3, COMMON_SHARE * total))).select("shingle").toPandas()
+    return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def _signed(size: int, percent: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -150,7 +185,7 @@ def _signed(size: int, percent: int):
                 if not len(s) or (node := _node(s)) in seen:
                     continue
                 seen.add(node)
-                keys.append(signatures(s, percent))
+                keys.append(signatures(s, percent, common))
                 nodes.append(np.full(len(keys[-1]), node))
                 rows += len(keys[-1])
                 if rows > 500_000:
@@ -165,19 +200,52 @@ def _signed(size: int, percent: int):
     return run
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each node with the smallest one that has the same signature; rows come sorted by both."""
-    last, first = None, None
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the distinct rows whose signature several nodes have; rows come sorted by signature and node."""
+    last, told = np.zeros((2, 0), np.int64), False
     for batch in batches:
-        if not batch.num_rows:
+        new = np.stack([batch[c].to_numpy(zero_copy_only=False) for c in ("signature", "node")])
+        rows = np.concatenate([last, new], axis=1)
+        if not rows.shape[1]:
             continue
-        keys, nodes = (batch[c].to_numpy(zero_copy_only=False) for c in ("signature", "node"))
-        begins = np.concatenate([[keys[0] != last], keys[1:] != keys[:-1]])
-        begin_at = np.maximum.accumulate(np.where(begins, np.arange(len(keys)), -1))
-        low = np.where(begin_at >= 0, nodes[begin_at], first if first is not None else 0)
-        last, first = keys[-1], low[-1]
-        pairs = np.unique(np.stack([nodes, low])[:, nodes != low], axis=1)
-        yield pa.RecordBatch.from_arrays([pairs[0], pairs[1]], names=["high", "low"])
+        rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))]
+        same = rows[0, 1:] == rows[0, :-1]
+        keep = np.append(False, same) | np.append(same, False)
+        last_told = bool(keep[-1]) or (told and rows.shape[1] == 1)
+        keep[0] &= not told
+        last, told = rows[:, -1:], last_told
+        yield pa.RecordBatch.from_arrays([rows[0, keep], rows[1, keep]], names=["signature", "node"])
+
+
+def _cells(met: DataFrame, firsts: DataFrame) -> DataFrame:
+    """For each node, the cells in which it is compared, and into how many blocks each is cut.
+
+    A cell is a connected part of the graph of common signatures.  A part that is larger than a
+    block is replaced by the nodes of each signature in it, where equal groups are taken once.
+    """
+    leader = met.groupBy("signature").agg(F.min("node").alias("low"))
+    links = met.join(leader, "signature").select(F.col("node").alias("high"), "low")
+    parts = stored(connected_components(links).withColumnRenamed("root", "cell"), "parts")
+    large = parts.groupBy("cell").count().where(F.col("count") > BLOCK_SETS).select(F.col("cell").alias("large"))
+    spread = met.join(parts.join(large, F.col("cell") == F.col("large")).select("node"), "node")
+    groups = (
+        spread.groupBy("signature")
+        .agg(F.count("*").alias("nodes"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"))
+        .groupBy("nodes", "members")
+        .agg(F.min("signature").alias("signature"))
+    )
+    cells = parts.join(large, F.col("cell") == F.col("large"), "left_anti").select("node", "cell").union(
+        spread.join(groups, "signature").select("node", F.col("signature").alias("cell"))
+    )
+    members = stored(cells.join(firsts, "node"), "cells")
+    blocks = members.groupBy("cell").agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks")
+    )
+    return (
+        members.join(blocks, "cell")
+        .groupBy("node")
+        .agg(F.min("doc_id").alias("first_id"), F.collect_list(F.struct("cell", "blocks")).alias("cells"))
+    )
 
 
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -244,7 +312,7 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _compared(percent: int):
-    """Compare the sets of each cell (a partition, or two blocks of one); rows come sorted by cell."""
+    """Compare the sets of each cell, or of each pair of its blocks; rows come sorted by these."""
 
     def links(nodes: list[int], sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         ids = np.array(nodes, np.int64)
@@ -254,7 +322,7 @@ def _compared(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, nodes, sets, found = None, [], [], []
         for batch in batches:
-            cells = list(zip(*(batch[c].to_pylist() for c in ("part", "block_a", "block_b")), strict=True))
+            cells = list(zip(*(batch[c].to_pylist() for c in ("cell", "block_a", "block_b")), strict=True))
             for key, node, shingles in zip(cells, batch["node"].to_pylist(), batch["shingles"], strict=True):
                 if key != cell:
                     if len(nodes) > 1:
@@ -278,7 +346,7 @@ def _with_shingles(size: int):
             same = [len(s) > 0 and _node(s) == node for s, node in zip(sets, batch["node"].to_pylist(), strict=True)]
             blobs = pa.array([s.tobytes() if ok else None for s, ok in zip(sets, same, strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch["part"], batch["node"], batch["blocks"], blobs], names=["part", "node", "blocks", "shingles"]
+                [batch["node"], batch["cells"], blobs], names=["node", "cells", "shingles"]
             ).filter(pa.array(same, pa.bool_()))
 
     return run
@@ -298,34 +366,23 @@ def jaccard_components(documents: DataFrame, shingle_words: int = 5, percent: in
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text"))
     profiles = stored(texts.mapInArrow(_profiles(shingle_words), "doc_id long, node long, n_shingles long"), "shingle-sets")
 
-    met = (
-        texts.select("text")
-        .mapInArrow(_signed(shingle_words, percent), "signature long, node long")
-        .repartition("signature")
-        .sortWithinPartitions("signature", "node")
-        .mapInArrow(_meetings, "high long, low long")
-        .select(F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low"))
+    signed = texts.select("text").mapInArrow(
+        _signed(shingle_words, percent, common_shingles(texts, shingle_words)), "signature long, node long"
     )
-    parts = stored(connected_components(met).withColumnRenamed("root", "part"), "parts")
-
+    met = signed.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(_met, "signature long, node long")
     firsts = profiles.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    members = parts.join(firsts, "node")
-    blocks = members.groupBy("part").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks")
-    )
-    wanted = members.join(blocks, "part").select(F.col("doc_id").alias("first_id"), "part", "node", "blocks")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    wanted = _cells(stored(met, "common-signatures"), firsts)
+
     cells = (
         texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["first_id"]))
-        .select("text", "part", "node", "blocks")
-        .mapInArrow(_with_shingles(shingle_words), "part long, node long, blocks long, shingles binary")
-        .withColumn("block", block)
+        .select("text", "node", "cells")
+        .mapInArrow(_with_shingles(shingle_words), "node long, cells array<struct<cell: long, blocks: long>>, shingles binary")
+        .select("node", "shingles", F.inline("cells"))
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "part", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"), "node", "shingles"
-        )
-        .repartition("part", "block_a", "block_b")
-        .sortWithinPartitions("part", "block_a", "block_b", "node")
+        .select("cell", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"), "node", "shingles")
+        .repartition("cell", "block_a", "block_b")
+        .sortWithinPartitions("cell", "block_a", "block_b", "node")
     )
     roots = connected_components(cells.mapInArrow(_compared(percent), "high long, low long"))
 
