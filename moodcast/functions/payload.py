@@ -17,8 +17,16 @@ def payload_text(value: Column) -> Column:
 
 
 def parse_payload(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; malformed, cut or empty text gives null."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; malformed, cut or empty text gives null.
+
+    The parser ignores what follows a value, so the text is put into an array with an end
+    marker: more text after the value then breaks the array or moves the marker.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    return F.transform(
+        F.array(framed),
+        lambda f: F.when(F.try_variant_get(f, "$[1]", "string") == "end", F.variant_get(f, "$[0]", "variant")),
+    )[0]
 
 
 def is_object(v: Column, text: Column) -> Column:
@@ -44,13 +52,3 @@ def bigint_field(v: Column, path: str) -> Column:
     """The field as a 64-bit integer, or null when missing or not a number."""
     return F.try_variant_get(v, path, "bigint")
 
-
-def message_kind(v: Column) -> Column:
-    """'malformed', 'delete', 'limit', 'status' or 'other', by the first test that holds."""
-    return (
-        F.when(~is_object(v), "malformed")
-        .when(has_key(v, "delete"), "delete")
-        .when(has_key(v, "limit"), "limit")
-        .when(has_key(v, "text"), "status")
-        .otherwise("other")
-    )

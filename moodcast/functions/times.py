@@ -25,7 +25,7 @@ def parse_post_time(c: Column) -> Column:
     """
     return F.when(
         c.rlike("^[A-Za-z]{3} "),
-        F.try_to_timestamp(F.substring(c, 5, 1 << 20), F.lit(POST_TIME_PATTERN)),
+        F.try_to_timestamp(F.substring(c, F.lit(5), F.char_length(c)), F.lit(POST_TIME_PATTERN)),
     )
 
 
@@ -43,7 +43,8 @@ def hour_epoch(ts: Column) -> Column:
 
 def utc_wall_time(ts: Column) -> Column:
     """The instant's UTC wall-clock time as TIMESTAMP_NTZ, for rendering without a zone shift."""
-    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def format_iso_utc(ts: Column) -> Column:

@@ -24,13 +24,16 @@ def decoded(raw: DataFrame) -> DataFrame:
     ``text`` (string value or null), ``created_at_raw`` (string value or null),
     ``status_id`` and ``user_id``.
     """
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = P.payload_text(F.col("value"))
     v = P.parse_payload(text)
     # The parse is produced by a generator: filters on its fields stay above it, so the JSON
     # is parsed once per message instead of once per field test pushed into a filter.
-    parsed = F.inline(F.array(F.struct(v.alias("_v"), P.is_object(v, text).alias("_is_object"))))
+    parsed = F.inline(F.array(F.struct(v.alias("_v"), text.alias("_payload"))))
     return (
         raw.select("*", parsed)
+        .withColumn("_is_object", P.is_object(F.col("_v"), F.col("_payload")))
+        .drop("_payload")
         .withColumn("_has_delete", F.col("_is_object") & P.has_key(F.col("_v"), "delete"))
         .withColumn("_has_limit", F.col("_is_object") & P.has_key(F.col("_v"), "limit"))
         .withColumn("_has_text_key", F.col("_is_object") & P.has_key(F.col("_v"), "text"))

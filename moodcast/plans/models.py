@@ -65,13 +65,11 @@ ROWS_PER_FIT_PARTITION = 50_000
 
 
 def spread(df: DataFrame, key: str = "line_no") -> DataFrame:
-    """Hash-partition rows for iterative fitting: one partition per 50,000 rows, at most
-    one per core.
+    """Hash-partition rows for iterative fitting: one partition per 50,000 rows.
 
     Placement by key is deterministic, so a fit sees the same partitions on every run.
     """
-    cores = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    n = max(1, min(cores, -(-df.count() // ROWS_PER_FIT_PARTITION)))
+    n = max(1, -(-df.count() // ROWS_PER_FIT_PARTITION))
     return df.repartition(n, key)
 
 
@@ -170,14 +168,13 @@ def fit_word2vec_lenient(df: DataFrame, min_count: int, **kw):
             min_count = max(1, min_count // 2)
 
 
-def word_vector_rows(rows: DataFrame, min_count: int = 100, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Rows with ``base_words`` and their mean word vector ``vector`` (array of 100 doubles)."""
+def word_vector_rows(rows: DataFrame, min_count: int = 100, seed: int = SAMPLE_SEED, partitions: int = 1) -> DataFrame:
+    """Rows with ``base_words`` and their mean word vector ``vector`` (array of 100 doubles).
+
+    The vectors depend on ``partitions``, the number of parts fitted side by side, but not on the cluster.
+    """
     words = FE.base_words(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    # One partition per 100,000 rows (at most one per core): the fit is exact on one
-    # partition, and large inputs are split rather than sent to a single task.
-    n_rows = words.count()
-    parts = max(1, min(words.sparkSession.sparkContext.defaultParallelism, -(-n_rows // 100_000)))
-    model = fit_word2vec_lenient(words, min_count=min_count, seed=seed, num_partitions=parts)
+    model = fit_word2vec_lenient(words, min_count=min_count, seed=seed, num_partitions=partitions)
     return FE.mean_word_vectors(words, model)
 
 

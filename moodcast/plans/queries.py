@@ -120,7 +120,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected.write.mode("overwrite").parquet(path)
     quarantined = spark.read.schema("kafka_partition int, msg_offset bigint, value binary, reason string").parquet(path)
     counts = [(r.reason, r.messages) for r in M.reason_counts(quarantined).collect()]
-    total = read_table(spark, data_dir, "raw_messages", spread_small=False).count()
+    total = read_table(spark, data_dir, "raw_messages").count()
     ok = total - sum(n for _, n in counts)
     rows = ([("ok", ok)] if ok else []) + counts
     return spark.createDataFrame(rows, "reason string, messages bigint")

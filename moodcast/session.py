@@ -20,6 +20,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -45,6 +46,8 @@ def work_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="moodcast-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
@@ -68,18 +71,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
-def path_size(spark: SparkSession, path: str) -> int:
-    """Total bytes stored under a path (a file or a folder)."""
-    fs, hpath = _hadoop_path(spark, path)
-    return int(fs.getContentSummary(hpath).getLength())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the cluster file system."""
-    fs, hpath = _hadoop_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
 @contextmanager
 def exclusive_writer(spark: SparkSession, table_path: str):
     """Hold a lock file beside a table so only one writer at a time replaces its parts.

@@ -10,9 +10,8 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from moodcast.session import is_file, path_size
+from moodcast.session import is_file
 
 RAW_MESSAGES = "msg_offset bigint, kafka_partition int, topic string, broker_ts timestamp, value binary"
 TEXT_LINES = "line_no bigint, file_name string, line string"
@@ -36,34 +35,14 @@ SCHEMAS = {
     "watch_terms": WATCH_TERMS,
 }
 
-# Inputs up to this size are spread over all cores after the scan.  A small table can sit in
-# one Parquet row group, which one task must read; the text and JSON work that follows is
-# CPU-bound, so a shuffle of a small input pays for itself.  Larger tables already arrive in
-# many splits and are never reshuffled here.
-SMALL_INPUT_BYTES = 512 * 1024 * 1024
-
-# The watch list is configuration; more terms than this means the wrong table was passed.
-MAX_WATCH_TERMS = 10_000
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Location of a table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool = True) -> DataFrame:
-    """Read one of the known tables with its declared schema.
-
-    With ``spread_small`` a table below ``SMALL_INPUT_BYTES`` is spread round-robin over
-    the session's cores (see ``SMALL_INPUT_BYTES``).
-    """
-    path = table_path(data_dir, name)
-    df = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if spread_small:
-        cores = spark.sparkContext.defaultParallelism
-        if cores > 1 and path_size(spark, path) <= SMALL_INPUT_BYTES:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one of the known tables with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -93,21 +72,13 @@ class WatchTerms:
 def load_watch_terms(spark: SparkSession, data_dir: str) -> WatchTerms:
     """Load the topic and keyword list from the watch-terms table.
 
-    The table is a small configuration table; its size is checked before it is brought to
-    the driver, where the terms become literals that Catalyst folds into every filter.
+    This is configuration: on the driver the terms become literals that Catalyst folds into
+    every filter.
     """
-    df = read_table(spark, data_dir, "watch_terms", spread_small=False).select("term_id", "term", "kind")
-    rows = df.limit(MAX_WATCH_TERMS + 1).collect()
-    if len(rows) > MAX_WATCH_TERMS:
-        raise ValueError(f"watch_terms has more than {MAX_WATCH_TERMS} rows")
-    rows = sorted(rows, key=lambda r: r.term_id)
+    rows = read_table(spark, data_dir, "watch_terms").select("term_id", "term", "kind").orderBy("term_id").collect()
     topics = [r.term for r in rows if r.kind == "topic"]
     if len(topics) != 1:
         raise ValueError(f"expected one topic term, found {len(topics)}")
     keywords = tuple(r.term for r in rows if r.kind == "keyword")
     return WatchTerms(topic=topics[0], keywords=keywords)
 
-
-def keyword_frame(spark: SparkSession, terms: WatchTerms) -> DataFrame:
-    """The keyword list as a one-column DataFrame, for building zero-filled reports."""
-    return spark.createDataFrame([(k,) for k in terms.keywords], "keyword string").select(F.col("keyword"))

@@ -12,7 +12,7 @@ import pytest
 
 from moodcast.plans import queries as Q
 from tests.helpers import norm, rows_of, same_multiset
-from tests.test_text import python_clean
+from tests.test_text import scanned_clean
 
 UTC = dt.timezone.utc
 
@@ -102,7 +102,7 @@ def test_ingest_rejects(spark, odd, model):
 
 def test_archive_posts_round_trip(spark, odd, model):
     want = [
-        (m["text"], python_clean(m["text"]), _minute(m["created"]).strftime("%Y-%m-%dT%H:%M:%S+00:00"))
+        (m["text"], scanned_clean(m["text"]), _minute(m["created"]).strftime("%Y-%m-%dT%H:%M:%S+00:00"))
         for m in _posts(model)
     ]
     ok, a, b = same_multiset(rows_of(Q.archive_posts(spark, odd)), want)
@@ -111,9 +111,9 @@ def test_archive_posts_round_trip(spark, odd, model):
 
 def test_keyword_posts(spark, odd, model):
     want = [
-        (m["text"], python_clean(m["text"]), norm(_minute(m["created"])))
+        (m["text"], scanned_clean(m["text"]), norm(_minute(m["created"])))
         for m in _posts(model)
-        if any(k in python_clean(m["text"]).lower() for k in model["keywords"])
+        if any(k in scanned_clean(m["text"]).lower() for k in model["keywords"])
     ]
     ok, a, b = same_multiset(rows_of(Q.keyword_posts(spark, odd)), want)
     assert ok, (a, b)
@@ -134,7 +134,7 @@ def test_hourly_topic_volume(spark, odd, model):
 def test_late_arrivals(spark, odd, model):
     posts, late = collections.Counter(), collections.Counter()
     for m in _posts(model):
-        if not any(k in python_clean(m["text"]).lower() for k in model["keywords"]):
+        if not any(k in scanned_clean(m["text"]).lower() for k in model["keywords"]):
             continue
         h = _hour(m["created"])
         posts[h] += 1
@@ -148,7 +148,7 @@ def test_late_arrivals(spark, odd, model):
 
 def test_recent_posts(spark, odd, model):
     cut = int(dt.datetime(2026, 3, 15, 20, 20, tzinfo=UTC).timestamp())
-    want = [(m["text"], python_clean(m["text"]), _hour(m["created"])) for m in _posts(model) if _hour(m["created"]) >= cut]
+    want = [(m["text"], scanned_clean(m["text"]), _hour(m["created"])) for m in _posts(model) if _hour(m["created"]) >= cut]
     ok, a, b = same_multiset(rows_of(Q.recent_posts(spark, odd)), want)
     assert ok, (a, b)
 

@@ -16,16 +16,28 @@ from moodcast.functions import text as TX
 PY_WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 
-def python_clean(t: str) -> str:
-    """The production cleaner's rules written with Python's re module."""
-    t = t.strip()
-    t = re.sub(r"[^\s]*https?://[^\s]*", "LINK", t)
-    t = re.sub(r"@[^\s]*", "SCREENNAME", t)
-    t = t.replace("#", "HASHTAG ").replace("&quot;", ' " ').replace("&amp;", " & ")
-    t = t.replace("&gt;", " > ").replace("&lt;", " < ")
-    t = t.translate(str.maketrans("", "", string.punctuation))
-    t = re.sub(r"\d+", "", t)
-    return re.sub(r"\s+", " ", t).strip()
+def scanned_clean(text: str) -> str:
+    """What the production cleaner should give, found by scanning each token's characters once."""
+    cleaned = []
+    for token in text.split():
+        if "http://" in token or "https://" in token:
+            cleaned.append("LINK ")
+            continue
+        at = 0
+        while at < len(token):
+            entity = next((e for e in ("&amp;", "&quot;", "&lt;", "&gt;") if token.startswith(e, at)), None)
+            if token[at] == "@":
+                cleaned.append("SCREENNAME")
+                break
+            if entity:
+                cleaned.append(" ")
+            elif token[at] == "#":
+                cleaned.append("HASHTAG ")
+            elif token[at] not in string.punctuation and not token[at].isdecimal():
+                cleaned.append(token[at])
+            at += len(entity or "x")
+        cleaned.append(" ")
+    return " ".join("".join(cleaned).split())
 
 
 GOLDEN = [
@@ -60,6 +72,10 @@ def test_golden_clean_text(spark):
     assert got == [g[1] for g in GOLDEN]
 
 
+def test_scanner_agrees_with_golden_cases():
+    assert [scanned_clean(g[0]) for g in GOLDEN] == [g[1] for g in GOLDEN]
+
+
 def test_golden_markup(spark):
     got = _apply(spark, TX.clean_text_markup, [g[0] for g in GOLDEN])
     assert got == [g[2] for g in GOLDEN]
@@ -90,9 +106,9 @@ text_strategy = st.lists(st.sampled_from(PIECES), max_size=20).map("".join)
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(text_strategy, min_size=1, max_size=20))
-def test_clean_text_matches_python_rules(spark, values):
+def test_clean_text_matches_a_character_scan(spark, values):
     got = _apply(spark, TX.clean_text, values)
-    assert got == [python_clean(v) for v in values]
+    assert got == [scanned_clean(v) for v in values]
     again = _apply(spark, TX.clean_text, got)
     assert again == got
     for out in got:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moodcast.functions.csvline import csv_field, csv_fields
 from moodcast.plans import queries as Q
 from tests.helpers import rows_of, same_multiset
-from tests.test_text import python_clean
+from tests.test_text import scanned_clean
 
 
 def python_fields(line: str) -> list[str]:
@@ -42,7 +42,7 @@ def _python_rows(path, header, label_at, text_at, min_fields, labels, first_line
         f = python_fields(r["line"])
         if len(f) < min_fields or f[label_at] not in labels:
             continue
-        out.append((r["line_no"], int(f[label_at]), python_clean(f[text_at])))
+        out.append((r["line_no"], int(f[label_at]), scanned_clean(f[text_at])))
     return out
 
 
