@@ -15,8 +15,8 @@ more.  The join returns connected components and finds every link:
    every member, and only groups whose bound suffices are opened and compared.
 
 A partition is a connected part of the graph of common signatures.  Where chance agreements have
-chained more sets than a block holds, the sets of each single signature are compared instead.  Cells
-beyond a block size are cut into blocks, and every pair of blocks is compared by itself.
+chained very many sets, the sets of each single signature are compared instead.  Cells
+beyond a block size are cut into blocks, and every pair of blocks is compared by itself.  Texts are shuffled for that and not their shingles, which take far more room.
 """
 
 from __future__ import annotations
@@ -38,12 +38,14 @@ from moodcast.llm.word_hashes import BLANK_SEPARATED, mixed, text_slices, window
 # Sets of similar size share the cuts of the hash range; bands of size grow by this ratio.
 BAND_RATIO = 1.3
 # Most sets, and most shingles, that one block of a large partition should hold.
-BLOCK_SETS, BLOCK_SHINGLES = 1024, 1_000_000
+BLOCK_SETS, BLOCK_SHINGLES = 4096, 3_000_000
+# Blocks up to which a part is compared block by block.
+PART_BLOCKS = 16
 # Sets in one row of the token-group matrix.
 GROUP_SETS = 32
 # A shingle is common if about this share of the sets has it.  There can't be more common
 # shingles than the average set has, divided by this share, so they fit on every executor.
-COMMON_SHARE = 0.002
+COMMON_SHARE = 0.0005
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -220,13 +222,13 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cells(met: DataFrame, firsts: DataFrame) -> DataFrame:
     """For each node, the cells in which it is compared, and into how many blocks each is cut.
 
-    A cell is a connected part of the graph of common signatures.  A part that is larger than a
-    block is replaced by the nodes of each signature in it, where equal groups are taken once.
+    A cell is a connected part of the graph of common signatures.  A part of more than
+    ``PART_BLOCKS`` blocks is replaced by the nodes of each signature in it, where equal groups are taken once.
     """
     leader = met.groupBy("signature").agg(F.min("node").alias("low"))
     links = met.join(leader, "signature").select(F.col("node").alias("high"), "low")
     parts = stored(connected_components(links).withColumnRenamed("root", "cell"), "parts")
-    large = parts.groupBy("cell").count().where(F.col("count") > BLOCK_SETS).select(F.col("cell").alias("large"))
+    large = parts.groupBy("cell").count().where(F.col("count") > PART_BLOCKS * BLOCK_SETS).select(F.col("cell").alias("large"))
     spread = met.join(parts.join(large, F.col("cell") == F.col("large")).select("node"), "node")
     groups = (
         spread.groupBy("signature")
@@ -311,7 +313,7 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
-def _compared(percent: int):
+def _compared(size: int, percent: int):
     """Compare the sets of each cell, or of each pair of its blocks; rows come sorted by these."""
 
     def links(nodes: list[int], sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -323,13 +325,15 @@ def _compared(percent: int):
         cell, nodes, sets, found = None, [], [], []
         for batch in batches:
             cells = list(zip(*(batch[c].to_pylist() for c in ("cell", "block_a", "block_b")), strict=True))
-            for key, node, shingles in zip(cells, batch["node"].to_pylist(), batch["shingles"], strict=True):
+            for key, node, shingles in zip(cells, batch["node"].to_pylist(), shingle_sets(batch["text"], size), strict=True):
+                if not len(shingles) or _node(shingles) != node:
+                    continue
                 if key != cell:
                     if len(nodes) > 1:
                         found.append(links(nodes, sets))
                     cell, nodes, sets = key, [], []
                 nodes.append(node)
-                sets.append(np.frombuffer(shingles.as_buffer(), np.uint64))
+                sets.append(shingles)
             if found:
                 yield pa.RecordBatch.from_arrays([np.concatenate(x) for x in zip(*found, strict=True)], names=["high", "low"])
                 found = []
@@ -339,19 +343,6 @@ def _compared(percent: int):
     return run
 
 
-def _with_shingles(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch["text"], size))
-            same = [len(s) > 0 and _node(s) == node for s, node in zip(sets, batch["node"].to_pylist(), strict=True)]
-            blobs = pa.array([s.tobytes() if ok else None for s, ok in zip(sets, same, strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [batch["node"], batch["cells"], blobs], names=["node", "cells", "shingles"]
-            ).filter(pa.array(same, pa.bool_()))
-
-    return run
-
-
 def jaccard_components(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets are similar.
 
@@ -375,16 +366,14 @@ def jaccard_components(documents: DataFrame, shingle_words: int = 5, percent: in
 
     cells = (
         texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["first_id"]))
-        .select("text", "node", "cells")
-        .mapInArrow(_with_shingles(shingle_words), "node long, cells array<struct<cell: long, blocks: long>>, shingles binary")
-        .select("node", "shingles", F.inline("cells"))
+        .select("text", "node", F.inline("cells"))
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("cell", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"), "node", "shingles")
+        .select("cell", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"), "node", "text")
         .repartition("cell", "block_a", "block_b")
         .sortWithinPartitions("cell", "block_a", "block_b", "node")
     )
-    roots = connected_components(cells.mapInArrow(_compared(percent), "high long, low long"))
+    roots = connected_components(cells.mapInArrow(_compared(shingle_words, percent), "high long, low long"))
 
     placed = profiles.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
