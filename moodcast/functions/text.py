@@ -96,9 +96,11 @@ def clean_text_markup(c: Column) -> Column:
 
 
 def contains_any(c: Column, terms: list[str]) -> Column:
-    """True when the lower-cased text holds any of ``terms`` as a literal substring."""
-    low = F.lower(c)
-    out = F.lit(False)
-    for t in terms:
-        out = out | F.contains(low, F.lit(t))
-    return out
+    """True when the lower-cased text holds any of ``terms`` as a literal substring.
+
+    One pattern holds all terms, so an expression behind ``c`` is evaluated once and not per term.
+    """
+    if not terms:
+        return F.lit(False)
+    quoted = ("\\Q" + t.replace("\\E", "\\E\\\\E\\Q") + "\\E" for t in terms)
+    return F.rlike(F.lower(c), F.lit("|".join(quoted)))

@@ -15,9 +15,10 @@ from pyspark.ml.feature import (
     Word2VecModel,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The JSON form of a sparse vector in a field v.
 _SPARSE = "struct<v: struct<type: tinyint, size: int, indices: array<int>, values: array<double>>>"
 
 
@@ -91,17 +92,11 @@ def mean_word_vectors(
     vocab = [r.word for r in model.getVectors().select("word").collect()]
     counter = CountVectorizerModel.from_vocabulary(vocab, inputCol=input_col, outputCol="_known")
     scored = counter.transform(model.setInputCol(input_col).setOutputCol("_w2v_sum").transform(df))
-    known = F.aggregate(vector_to_array("_known"), F.lit(0.0), lambda acc, x: acc + x)
+    counts = F.from_json(F.to_json(F.struct(F.col("_known").alias("v"))), _SPARSE).getField("v").getField("values")
+    known = F.aggregate(counts, F.lit(0.0), lambda acc, x: acc + x)
     n_words = F.size(F.col(input_col)).cast("double")
     mean = F.when(
         known > 0,
         F.transform(vector_to_array("_w2v_sum"), lambda x: x * n_words / known),
     ).otherwise(F.array_repeat(F.lit(0.0), size))
     return scored.withColumn(output_col, mean).drop("_known", "_w2v_sum")
-
-
-def array_to_vector_col(c: Column) -> Column:
-    """Dense ML vector from an array of doubles."""
-    from pyspark.ml.functions import array_to_vector
-
-    return array_to_vector(c)

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from moodcast.functions.text import contains_any
 
@@ -50,7 +51,8 @@ def _counts_by_keyword(keywords: Sequence[str], text: str, is_negative: Column)
     return out
 
 
-def _unpivot(df: DataFrame, keys: list[str], keywords: Sequence[str]) -> DataFrame:
+def unpivot_counts(df: DataFrame, keys: list[str], keywords: Sequence[str]) -> DataFrame:
+    """One row per keyword from a row with two counts for each keyword."""
     rows = F.array(
         *[
             F.struct(F.lit(k).alias("keyword"), F.col(f"_pos{i}").alias("positive"), F.col(f"_neg{i}").alias("negative"))
@@ -74,7 +76,7 @@ def keyword_tally(
     """
     is_negative = F.col(prediction) == 0
     wide = df.groupBy(*group).agg(*_counts_by_keyword(keywords, text, is_negative))
-    return _unpivot(wide, list(group), keywords)
+    return unpivot_counts(wide, list(group), keywords)
 
 
 def sentiment_share(tally: DataFrame) -> DataFrame:
@@ -85,6 +87,20 @@ def sentiment_share(tally: DataFrame) -> DataFrame:
     )
 
 
+def keyword_trend(tally: DataFrame) -> DataFrame:
+    """Positive share per hour and keyword, and its change since the clock hour before.
+
+    The previous share is null if that hour wasn't published or has no posts with the keyword.
+    """
+    share = F.try_divide(F.col("positive").cast("double"), F.col("positive") + F.col("negative"))
+    hour_before = Window.partitionBy("keyword").orderBy("ts").rangeBetween(-3600, -3600)
+    return (
+        tally.select("ts", "keyword", share.alias("positive_share"))
+        .withColumn("previous_share", F.max("positive_share").over(hour_before))
+        .withColumn("change", F.col("positive_share") - F.col("previous_share"))
+    )
+
+
 def label_sentiment(prediction: Column) -> Column:
     """'Negative' for a prediction of 0, 'Positive' for anything else."""
     return F.when(prediction == 0, "Negative").otherwise("Positive")

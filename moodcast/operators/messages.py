@@ -109,7 +109,7 @@ def posts(raw: DataFrame, topic: str) -> DataFrame:
     """Archivable posts: topic statuses with a parseable created_at, repeats kept.
 
     Columns: the raw columns, ``status_id``, ``user_id``, ``tweet`` (text as received),
-    ``sentence`` (cleaned text), ``created_at`` (instant cut to the minute), ``hour_ts``.
+    ``sentence`` (cleaned text), ``posted_at`` (instant), ``created_at`` (cut to the minute), ``hour_ts``.
     Cleaning runs after the filters so rejected rows never pay for it.
     """
     df = with_post_time(topic_statuses(raw, topic)).where(F.col("created_at").isNotNull())
@@ -121,11 +121,19 @@ def posts(raw: DataFrame, topic: str) -> DataFrame:
         "user_id",
         F.col("text").alias("tweet"),
         clean_text(F.col("text")).alias("sentence"),
+        F.col("created_at").alias("posted_at"),
         F.col("minute").alias("created_at"),
         "hour_ts",
     )
 
 
+def withdrawn_ids(raw: DataFrame) -> DataFrame:
+    """The distinct post ids that delete notices name, as ``status_id``."""
+    named = F.variant_get("_v", "$.delete.status.id", "variant")
+    notices = decoded(raw).where(F.col("_has_delete") & (F.schema_of_variant(named) == "BIGINT"))
+    return notices.select(F.variant_get(named, "$", "bigint").alias("status_id")).distinct()
+
+
 def reject_reason(topic: str) -> Column:
     """The first reason a decoded message cannot be archived, or 'ok'.
 

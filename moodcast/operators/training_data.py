@@ -44,11 +44,12 @@ def parse_labelled_lines(
 ) -> DataFrame:
     """Split lines into fields and test them.
 
-    Output columns: ``line_no``, ``line``, ``n_fields``, ``label_text``, ``body`` and
+    Output columns: ``file_name``, ``line_no``, ``line``, ``n_fields``, ``label_text``, ``body`` and
     ``reason`` ('ok', 'too_few_fields' or 'bad_label').
     """
     fields = csv_fields(F.col("line"))
     parsed = lines.select(
+        "file_name",
         "line_no",
         "line",
         F.size(fields).alias("n_fields"),
@@ -99,7 +100,12 @@ def squeezed_binary_rows(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Lines that failed a test, with their reason, for the quarantine table."""
-    return parsed.where(F.col("reason") != "ok").select("line_no", "line", "reason")
+    return parsed.where(F.col("reason") != "ok").select("file_name", "line_no", "line", "reason")
+
+
+def quarantine_report(quarantined: DataFrame) -> DataFrame:
+    """Quarantined lines per file and reason."""
+    return quarantined.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
 # ---------------------------------------------------------------------------------------

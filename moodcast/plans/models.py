@@ -147,9 +147,17 @@ def model_weights(model: PipelineModel) -> list[tuple[int, float]]:
 # ---------------------------------------------------------------------------------------
 
 
-def train_polarity_tree(lines: DataFrame, max_rows: int = MAX_TRAINING_ROWS, seed: int = SAMPLE_SEED):
-    """Decision tree on 10,000 hashed terms of three-class rows; returns scored test rows."""
-    rows = TD.polarity_training_rows(lines).withColumn("label_d", F.col("label").cast("double"))
+def train_polarity_tree(
+    lines: DataFrame, quarantine_path: str | None = None, max_rows: int = MAX_TRAINING_ROWS, seed: int = SAMPLE_SEED
+) -> DataFrame:
+    """Decision tree on 10,000 hashed terms of three-class rows; returns scored test rows.
+
+    Rejected lines go to ``quarantine_path`` with their reason.
+    """
+    parsed = TD.polarity_lines(lines)
+    if quarantine_path:
+        TD.rejected_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
+    rows = TD.training_rows_from(parsed).withColumn("label_d", F.col("label").cast("double"))
     train, test = sample_and_split(rows, max_rows, seed, TRAIN_SHARE)
     train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     tree = DecisionTreeClassifier(labelCol="label_d", featuresCol="features", seed=seed)
@@ -257,7 +265,7 @@ def tune_hashing_logistic(lines: DataFrame, seed: int = SAMPLE_SEED, folds: int
     lr = LogisticRegression(maxIter=10, elasticNetParam=0.025, family="binomial")
     pipeline = Pipeline(stages=[FE.tokenizer(), FE.stop_words_remover(), hashing, lr])
     grid = ParamGridBuilder().addGrid(hashing.numFeatures, [10, 100, 1000]).addGrid(lr.regParam, [0.1, 0.01]).build()
-    evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC")
+    evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(
         estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", parallelism=parallelism
     )

@@ -18,15 +18,18 @@ from pyspark.sql.functions import lit
 
 from moodcast.functions import text as TX
 from moodcast.functions.times import BUCKET_WIDTHS
+from moodcast.operators import audience as AU
 from moodcast.operators import bucket_index as BI
 from moodcast.operators import features as FE
 from moodcast.operators import keywords as KW
 from moodcast.operators import messages as M
 from moodcast.operators import metrics as MT
+from moodcast.operators import repeats as RP
 from moodcast.operators import training_data as TD
 from moodcast.operators import volume as VO
 from moodcast.plans import jobs as J
 from moodcast.plans import models as MD
+from moodcast.plans import service as SV
 from moodcast.session import fresh_dir
 from moodcast.sources import archive as AR
 from moodcast.sources import published as PB
@@ -156,6 +159,34 @@ def recent_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.select("tweet", "sentence", F.col("hour_ts").alias("ts"))
 
 
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redelivered records and producer retries per partition and arrival hour."""
+    return RP.duplicate_deliveries(_raw(spark, data_dir))
+
+
+def copied_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts that several posts share once cleaned, which shows templated campaigns."""
+    return RP.copied_posts(_posts(spark, data_dir))
+
+
+def author_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most active authors of each hour and their shares of its posts."""
+    return AU.author_concentration(_posts(spark, data_dir))
+
+
+def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten leading hashtags of each day that no watched term covers."""
+    terms = _terms(spark, data_dir)
+    return AU.suggest_keywords(M.posts(_raw(spark, data_dir), terms.topic), [terms.topic, *terms.keywords])
+
+
+def purge_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived posts without those that delete notices withdraw."""
+    base = fresh_dir(spark, "purged")
+    SV.purge_deleted(_raw(spark, data_dir), _terms(spark, data_dir).topic, f"{base}/archive", f"{base}/report")
+    return spark.read.schema("status_id bigint, tweet string, sentence string, created_at timestamp").parquet(f"{base}/archive")
+
+
 # ---------------------------------------------------------------------------------------
 # Text cleaning steps over message texts
 # ---------------------------------------------------------------------------------------
@@ -226,10 +257,14 @@ def keyword_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword tallies over three-hour windows sliding by one hour."""
     terms = _terms(spark, data_dir)
-    windows = KW.sliding_windows(_published(spark, data_dir), WINDOW_HOURS)
-    return KW.keyword_tally(windows, terms.keywords, group=("window_start", "window_end")).select(
-        "window_start", "window_end", "keyword", "positive", "negative"
-    )
+    hours = KW.keyword_tally(_published(spark, data_dir), terms.keywords)
+    windows = KW.sliding_windows(hours, WINDOW_HOURS).groupBy("window_start", "window_end", "keyword")
+    return windows.agg(F.sum("positive").alias("positive"), F.sum("negative").alias("negative"))
+
+
+def keyword_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each keyword's positive share from one published hour to the next."""
+    return KW.keyword_trend(KW.keyword_tally(_published(spark, data_dir), _terms(spark, data_dir).keywords))
 
 
 def keyword_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,10 +288,8 @@ def tweet_sentiment_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hour_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published posts of one hour, read from the hour-partitioned published table."""
-    path = fresh_dir(spark, "published")
-    PB.write_published(_published(spark, data_dir), path)
-    return PB.read_published(spark, path, hour_ts=CHOSEN_HOUR)
+    """The published posts of one hour."""
+    return _published(spark, data_dir).where(F.col("ts") == CHOSEN_HOUR)
 
 
 def hour_bucket_docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,17 +402,48 @@ def refresh_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return PB.read_published(spark, published_path)
 
 
+def republish_late_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the published hours that got keyword posts after they were last written."""
+    published_path, index_path = fresh_dir(spark, "published"), fresh_dir(spark, "bucket-index")
+    PB.write_published(_published(spark, data_dir), published_path)
+    PB.write_index(_index(spark, data_dir), index_path)
+    SV.republish_late_hours(
+        spark, _raw(spark, data_dir), published_path, index_path, _model(spark, data_dir), _terms(spark, data_dir)
+    )
+    return PB.read_published(spark, published_path)
+
+
+def bootstrap_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the whole service from empty storage; one row per published hour."""
+    raw = read_table_stream(spark, data_dir, "raw_messages")
+    return SV.bootstrap(spark, raw, _lines(spark, data_dir), _terms(spark, data_dir), fresh_dir(spark, "service"))
+
+
 # ---------------------------------------------------------------------------------------
 # Streams
 # ---------------------------------------------------------------------------------------
 
 
+def _ingested(spark, data_dir) -> str:
+    """Run the ingest job, and return the folder with its ``archive`` and its ``batches`` report."""
+    base = fresh_dir(spark, "ingest")
+    raw = read_table_stream(spark, data_dir, "raw_messages")
+    progress = SJ.run_to_end(SJ.ingest(raw, _terms(spark, data_dir).topic, f"{base}/archive", f"{base}/_checkpoint"))
+    SJ.record_batches(spark, progress, SJ.INGEST_METRICS, f"{base}/batches")
+    return base
+
+
+def ingest_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the ingest job recorded for each micro-batch: messages, posts, and rejects by reason."""
+    counts = ["posts", *M.REJECT_REASONS]
+    schema = ", ".join(f"{c} bigint" for c in [*counts, "batch_id"])
+    batches = spark.read.schema(schema).parquet(f"{_ingested(spark, data_dir)}/batches")
+    return batches.select("batch_id", sum(F.col(c) for c in counts).alias("messages"), *counts)
+
+
 def ingest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log into the archive; return the archive's content."""
-    topic = _terms(spark, data_dir).topic
-    base = fresh_dir(spark, "ingest")
-    q = SJ.ingest(read_table_stream(spark, data_dir, "raw_messages"), topic, f"{base}/archive", f"{base}/_checkpoint")
-    SJ.run_to_end(q)
+    base = _ingested(spark, data_dir)
     return AR.archive_posts(AR.read_archive(spark, f"{base}/archive")).select("tweet", "sentence", "created_at")
 
 
@@ -388,7 +452,7 @@ def publish_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = _terms(spark, data_dir).topic
     base = fresh_dir(spark, "producer")
     q = SJ.publish_topic(read_table_stream(spark, data_dir, "raw_messages"), topic, f"{base}/topic", f"{base}/_checkpoint")
-    SJ.run_to_end(q)
+    SJ.record_batches(spark, SJ.run_to_end(q), SJ.PUBLISH_METRICS, f"{base}/batches")
     return spark.read.schema("key binary, value binary").parquet(f"{base}/topic")
 
 
@@ -503,6 +567,13 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that the training job rejected, per file and reason."""
+    path = fresh_dir(spark, "training-quarantine")
+    MD.train_sentiment_model(_lines(spark, data_dir), quarantine_path=path)
+    return TD.quarantine_report(spark.read.schema("file_name string, reason string").parquet(path))
+
+
 def model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the production model per hashed feature, and the intercept as -1."""
     return spark.createDataFrame(MD.model_weights(_model(spark, data_dir)), "feature int, weight double")
@@ -528,7 +599,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_polarity_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out recall per class of the three-class decision tree."""
-    scored = MD.train_polarity_tree(_lines(spark, data_dir, "polarity_lines"))
+    scored = MD.train_polarity_tree(_lines(spark, data_dir, "polarity_lines"), fresh_dir(spark, "polarity-quarantine"))
     return (
         scored.groupBy(F.col("label").cast("bigint").alias("label"))
         .agg(F.count(F.lit(1)).alias("test_rows"), F.count_if(F.col("prediction") == F.col("label_d")).alias("hits"))
@@ -584,8 +655,10 @@ def train_word2vec_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test rows of the ten-tree forest with their restored predicted labels."""
+    """Test rows of the ten-tree forest with their restored predicted labels; the test error is stored beside them."""
     scored = MD.train_random_forest(_lines(spark, data_dir))
+    errors = MT.test_error(scored.select("label", F.col("predicted_label").alias("prediction")))
+    errors.write.parquet(fresh_dir(spark, "forest-error"))
     return scored.select("line_no", "label", "predicted_label")
 
 

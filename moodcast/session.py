@@ -65,6 +65,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the cluster file system."""
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names a single file (not a folder) on the cluster file system."""
     fs, hpath = _hadoop_path(spark, path)

@@ -10,6 +10,7 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodcast.session import is_file
 
@@ -35,6 +36,7 @@ SCHEMAS = {
     "watch_terms": WATCH_TERMS,
 }
 
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -61,6 +63,25 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_p
     return reader.parquet(path)
 
 
+TOPIC_RECORDS = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+
+
+def from_topic_columns(records: DataFrame) -> DataFrame:
+    """Messages as a Kafka source delivers them, with the column names of the raw log."""
+    return records.select(
+        F.col("offset").alias("msg_offset"),
+        F.col("partition").alias("kafka_partition"),
+        "topic",
+        F.col("timestamp").alias("broker_ts"),
+        "value",
+    )
+
+
+def read_topic_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A published topic kept in a folder, as a stream of raw messages."""
+    return from_topic_columns(spark.readStream.schema(TOPIC_RECORDS).parquet(path))
+
+
 @dataclass(frozen=True)
 class WatchTerms:
     """The tracked topic and keywords."""

@@ -18,6 +18,7 @@ from moodcast.functions.text import clean_text
 from moodcast.functions.times import utc_wall_time
 from moodcast.operators import keywords as KW
 from moodcast.operators import messages as M
+from moodcast.session import path_exists
 from moodcast.sources.tables import WatchTerms
 
 INGEST_METRICS = "ingest"
@@ -42,6 +43,17 @@ def batch_metrics(progress: list, name: str) -> list[dict]:
     return out
 
 
+def record_batches(spark: SparkSession, progress: list, name: str, path: str) -> None:
+    """Store the observed metrics of each micro-batch that read messages, one row per ``batch_id``.
+
+    All metrics are counts.  A batch that was repeated after a restart replaces its earlier row.
+    """
+    rows = [m for m in batch_metrics(progress, name) if any(v for k, v in m.items() if k != "batch_id")]
+    if rows:
+        table = spark.createDataFrame([tuple(r.values()) for r in rows], ", ".join(f"{k} bigint" for k in rows[0]))
+        table.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+
 def _start(writer, trigger_available_now: bool, processing_time: str):
     if trigger_available_now:
         return writer.trigger(availableNow=True)
@@ -58,7 +70,8 @@ def publish_topic(
 ) -> StreamingQuery:
     """Producer: keep statuses with string text that mention the topic; publish them keyless.
 
-    Output rows are (key = null, value = the input bytes).  Dropped messages are counted per
+    Output rows have the columns of a Kafka record: a null key, the input bytes as value, and the
+    topic, partition, offset and timestamp they arrived with.  Dropped messages are counted per
     micro-batch in the ``producer`` observed metrics.
     """
     d = M.decoded(raw_stream)
@@ -66,7 +79,14 @@ def publish_topic(
     observed = d.observe(
         PUBLISH_METRICS, F.count(F.lit(1)).alias("messages"), F.count_if(~F.coalesce(keep, F.lit(False))).alias("dropped")
     )
-    out = observed.where(keep).select(F.lit(None).cast("binary").alias("key"), "value")
+    out = observed.where(keep).select(
+        F.lit(None).cast("binary").alias("key"),
+        "value",
+        "topic",
+        F.col("kafka_partition").alias("partition"),
+        F.col("msg_offset").alias("offset"),
+        F.col("broker_ts").alias("timestamp"),
+    )
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return _start(writer, available_now, processing_time).start(sink_path)
 
@@ -155,7 +175,8 @@ def hourly_sentiment(
     )
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
+        rows = KW.unpivot_counts(batch, ["ts"], terms.keywords)
+        rows.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_updates)
     return _start(writer, available_now, processing_time).start()
@@ -169,12 +190,10 @@ def _agg_names(n: int) -> list[str]:
 
 
 def read_hourly_sentiment(spark: SparkSession, updates_path: str, keywords: list[str]) -> DataFrame:
-    """Latest counts per hour from the update log, one row per hour and keyword."""
-    schema = "ts bigint, " + ", ".join(f"{c} bigint" for c in _agg_names(len(keywords))) + ", batch_id bigint"
-    updates = spark.read.schema(schema).parquet(updates_path)
-    cols = _agg_names(len(keywords))
-    latest = updates.groupBy("ts").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("c")).select("ts", "c.*")
-    return KW._unpivot(latest, ["ts"], keywords)
+    """Latest counts of these keywords from the update log, one row per hour and keyword."""
+    updates = spark.read.schema("ts bigint, keyword string, positive bigint, negative bigint, batch_id bigint").parquet(updates_path)
+    latest = F.max_by(F.struct("positive", "negative"), F.col("batch_id")).alias("c")
+    return updates.where(F.col("keyword").isin(keywords)).groupBy("ts", "keyword").agg(latest).select("ts", "keyword", "c.*")
 
 
 def accumulate(
@@ -185,7 +204,7 @@ def accumulate(
     available_now: bool = True,
     processing_time: str = "60 seconds",
 ) -> StreamingQuery:
-    """Append each non-empty micro-batch of archived posts to one accumulated table.
+    """Append each micro-batch of archived posts to one accumulated table.
 
     Each batch lands in its own ``batch_id`` folder, so the table grows by appends and a
     replayed batch replaces only itself; the plan never grows with the number of batches.
@@ -193,8 +212,7 @@ def accumulate(
     posts = M.posts(raw_stream, topic).select("tweet", "sentence", "created_at", "broker_ts")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
 
     writer = posts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     return _start(writer, available_now, processing_time).start()
@@ -204,5 +222,7 @@ ACCUMULATED_SCHEMA = "tweet string, sentence string, created_at timestamp, broke
 
 
 def read_accumulated(spark: SparkSession, table_path: str) -> DataFrame:
-    """The accumulated posts with the batch that appended them."""
+    """The accumulated posts with the batch that appended them; none before the first batch."""
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], ACCUMULATED_SCHEMA)
     return spark.read.schema(ACCUMULATED_SCHEMA).parquet(table_path)
