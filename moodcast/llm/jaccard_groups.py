@@ -10,11 +10,13 @@ more.  The join returns connected components and finds every link:
    linked sets agree on a whole range, whose hash is their common signature.  Shingles that very
    many documents have are left out of the ranges, which takes nothing from the argument and keeps
    unrelated sets apart.
-3. Within a partition, similar sets form small groups.  The union of each group's shingles is a
+3. Sets with a common signature are kept together only if their tallies allow a link.  A tally
+   counts a set's shingles in a few buckets, and two tallies differ by no more than their sets do.
+4. Within a partition, similar sets form small groups.  The union of each group's shingles is a
    row of the token-group matrix.  A set's overlap with that union bounds its overlap with
    every member, and only groups whose bound suffices are opened and compared.
 
-A partition is a connected part of the graph of common signatures.  Where chance agreements have
+A partition is a connected part of the graph of these pairs.  Where chance agreements have
 chained very many sets, the sets of each single signature are compared instead.  Cells
 beyond a block size are cut into blocks, and every pair of blocks is compared by itself.  Texts are shuffled for that and not their shingles, which take far more room.
 """
@@ -41,6 +43,8 @@ BAND_RATIO = 1.3
 BLOCK_SETS, BLOCK_SHINGLES = 4096, 3_000_000
 # Blocks up to which a part is compared block by block.
 PART_BLOCKS = 16
+# Most sets with a common signature whose tallies are compared; more are kept together as they are.
+TALLIED_SETS = 512
 # Sets in one row of the token-group matrix.
 GROUP_SETS = 32
 # A shingle is common if about this share of the sets has it.  There can't be more common
@@ -142,14 +146,83 @@ def _node(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles).sum(dtype=np.uint64) + np.array([len(shingles)], np.uint64)).view(np.int64)[0])
 
 
+def tally(shingles: np.ndarray) -> bytes | None:
+    """How many shingles fall into each of a power of two of buckets, one byte each; null if a count is too large."""
+    buckets = 1 << max(0, math.ceil(math.log2(max(1, len(shingles)) / 8)))
+    counts = np.bincount((mixed(shingles) & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
+
+
+def alike(pairs: tuple[np.ndarray, np.ndarray], tallies: list[bytes | None], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each pair of numbered sets, whether their tallies allow a link.
+
+    The larger tally is folded to the buckets of the smaller one.  A missing tally allows every link.
+    """
+    levels = np.array([len(t or b"") for t in tallies])
+    place, matrices = np.zeros(len(tallies), np.int64), {}
+    for level in np.unique(levels[levels > 0]):
+        rows = np.flatnonzero(levels == level)
+        place[rows] = np.arange(len(rows))
+        matrices[level] = np.frombuffer(b"".join(tallies[k] for k in rows), np.uint8).reshape(-1, level)
+
+    def folded(rows: np.ndarray, buckets: int) -> np.ndarray:
+        out = np.empty((len(rows), buckets), np.int32)
+        for level in np.unique(levels[rows]):
+            own = levels[rows] == level
+            out[own] = matrices[level][place[rows[own]]].reshape(-1, level // buckets, buckets).sum(axis=1, dtype=np.int32)
+        return out
+
+    a, b = pairs
+    possible = np.ones(len(a), bool)
+    shared = np.minimum(levels[a], levels[b])
+    for buckets in np.unique(shared[shared > 0]):
+        at = np.flatnonzero(shared == buckets)
+        for part in np.array_split(at, 1 + len(at) * int(buckets) // 4_000_000):
+            apart = np.abs(folded(a[part], buckets) - folded(b[part], buckets)).sum(axis=1)
+            possible[part] = (100 + percent) * apart <= (100 - percent) * (sizes[a[part]] + sizes[b[part]])
+    return possible
+
+
+def _possible_links(percent: int):
+    """Link the sets of each signature whose tallies allow it; rows come sorted by signature."""
+
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        signature, node, sizes = (rows[c].to_numpy() for c in ("signature", "node", "n"))
+        tallies = rows["tally"].to_pylist()
+        left, right, step = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 1
+        while len(a := np.flatnonzero(signature[step:] == signature[:-step])):
+            near = alike((a, a + step), tallies, sizes, percent)
+            left.append(a[near])
+            right.append(a[near] + step)
+            step += 1
+        low = node[_roots(len(node), np.concatenate(left), np.concatenate(right))]
+        return pa.RecordBatch.from_arrays([np.maximum(node, low)[node != low], np.minimum(node, low)[node != low]], names=["high", "low"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
+            if not len(rows):
+                continue
+            signature = rows["signature"].to_numpy()
+            whole = int(np.searchsorted(signature, signature[-1]))
+            if whole:
+                yield links(rows.slice(0, whole))
+            rest = rows.slice(whole)
+        if rest is not None:
+            yield links(rest)
+
+    return run
+
+
 def _profiles(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(_node(s) if len(s) else None, len(s)) for s in shingle_sets(batch["text"], size)]
-            nodes, counts = zip(*found, strict=True) if found else ((), ())
+            found = [(_node(s), len(s), tally(s)) if len(s) else (None, 0, None) for s in shingle_sets(batch["text"], size)]
+            nodes, counts, tallies = zip(*found, strict=True) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(nodes, pa.int64()), pa.array(counts, pa.int64())],
-                names=["doc_id", "node", "n_shingles"],
+                [batch["doc_id"], pa.array(nodes, pa.int64()), pa.array(counts, pa.int64()), pa.array(tallies, pa.binary())],
+                names=["doc_id", "node", "n_shingles", "tally"],
             )
 
     return run
@@ -219,25 +292,38 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([rows[0, keep], rows[1, keep]], names=["signature", "node"])
 
 
-def _cells(met: DataFrame, firsts: DataFrame) -> DataFrame:
+def _groups(met: DataFrame) -> DataFrame:
+    """One ``signature`` for each group of nodes that have one in common, with its size and lowest node."""
+    return (
+        met.groupBy("signature")
+        .agg(F.count("*").alias("nodes"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"), F.min("node").alias("low"))
+        .groupBy("nodes", "members")
+        .agg(F.min(F.struct("signature", "low")).alias("first"))
+        .select("first.*", "nodes")
+    )
+
+
+def _cells(met: DataFrame, firsts: DataFrame, tallies: DataFrame, percent: int) -> DataFrame:
     """For each node, the cells in which it is compared, and into how many blocks each is cut.
 
-    A cell is a connected part of the graph of common signatures.  A part of more than
+    A cell is a connected part of the graph of possible links.  A part of more than
     ``PART_BLOCKS`` blocks is replaced by the nodes of each signature in it, where equal groups are taken once.
     """
-    leader = met.groupBy("signature").agg(F.min("node").alias("low"))
-    links = met.join(leader, "signature").select(F.col("node").alias("high"), "low")
+    grouped = stored(met.join(_groups(met), "signature"), "groups")
+    links = (
+        grouped.where(F.col("nodes") <= TALLIED_SETS)
+        .join(tallies, "node")
+        .select("signature", "node", "n", "tally")
+        .repartition("signature")
+        .sortWithinPartitions("signature")
+        .mapInArrow(_possible_links(percent), "high long, low long")
+        .union(grouped.where(F.col("nodes") > TALLIED_SETS).select(F.col("node").alias("high"), "low"))
+    )
     parts = stored(connected_components(links).withColumnRenamed("root", "cell"), "parts")
     large = parts.groupBy("cell").count().where(F.col("count") > PART_BLOCKS * BLOCK_SETS).select(F.col("cell").alias("large"))
-    spread = met.join(parts.join(large, F.col("cell") == F.col("large")).select("node"), "node")
-    groups = (
-        spread.groupBy("signature")
-        .agg(F.count("*").alias("nodes"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"))
-        .groupBy("nodes", "members")
-        .agg(F.min("signature").alias("signature"))
-    )
+    spread = grouped.select("signature", "node").join(parts.join(large, F.col("cell") == F.col("large")).select("node"), "node")
     cells = parts.join(large, F.col("cell") == F.col("large"), "left_anti").select("node", "cell").union(
-        spread.join(groups, "signature").select("node", F.col("signature").alias("cell"))
+        spread.join(_groups(spread), "signature").select("node", F.col("signature").alias("cell"))
     )
     members = stored(cells.join(firsts, "node"), "cells")
     blocks = members.groupBy("cell").agg(
@@ -355,14 +441,15 @@ def jaccard_components(documents: DataFrame, shingle_words: int = 5, percent: in
     never names a component that has another id.  Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text"))
-    profiles = stored(texts.mapInArrow(_profiles(shingle_words), "doc_id long, node long, n_shingles long"), "shingle-sets")
+    profiles = stored(texts.mapInArrow(_profiles(shingle_words), "doc_id long, node long, n_shingles long, tally binary"), "shingle-sets")
 
     signed = texts.select("text").mapInArrow(
         _signed(shingle_words, percent, common_shingles(texts, shingle_words)), "signature long, node long"
     )
     met = signed.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(_met, "signature long, node long")
     firsts = profiles.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    wanted = _cells(stored(met, "common-signatures"), firsts)
+    tallies = profiles.groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("tally").alias("tally"))
+    wanted = _cells(stored(met, "common-signatures"), firsts, tallies, percent)
 
     cells = (
         texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["first_id"]))
@@ -375,7 +462,7 @@ def jaccard_components(documents: DataFrame, shingle_words: int = 5, percent: in
     )
     roots = connected_components(cells.mapInArrow(_compared(shingle_words, percent), "high long, low long"))
 
-    placed = profiles.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = profiles.drop("tally").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "root", "left").select(
         "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
