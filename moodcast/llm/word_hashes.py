@@ -142,3 +142,13 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = out * _BASE + hashes[k : k + n]
     return mixed(out)
+
+
+def long_windows(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Like ``windows``, with other hashes and from running sums, so that the cost does not grow with ``size``."""
+    n = len(hashes) - size + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _powers(_BASE, len(hashes))[: len(hashes)], out=sums[1:])
+    return mixed((sums[size:] - sums[:n]) * _powers(_INVERSE, n)[:n])
