@@ -221,8 +221,8 @@ def _profiles(size: int):
             found = [(_node(s), len(s), tally(s)) if len(s) else (None, 0, None) for s in shingle_sets(batch["text"], size)]
             nodes, counts, tallies = zip(*found, strict=True) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(nodes, pa.int64()), pa.array(counts, pa.int64()), pa.array(tallies, pa.binary())],
-                names=["doc_id", "node", "n_shingles", "tally"],
+                [batch["doc_id"], batch["text_hash"], pa.array(nodes, pa.int64()), pa.array(counts, pa.int64()), pa.array(tallies, pa.binary())],
+                names=["doc_id", "text_hash", "node", "n_shingles", "tally"],
             )
 
     return run
@@ -434,14 +434,18 @@ def jaccard_components(documents: DataFrame, shingle_words: int = 5, percent: in
 
     Words are separated by ASCII white space, and A-Z equal a-z.  Returns ``doc_id``,
     ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links reach, one row for
-    each row of ``documents``.
+    each row of ``documents``.  ``text_hash`` and ``root`` tell rows and components apart where different
+    texts share a ``doc_id``; ``root`` is null without shingles.
 
     A null text, or one without words, has no shingles and is linked with nothing; its component
     is its own ``doc_id``.  Repeated rows are copies of each other.  A null ``doc_id`` stays null and
     never names a component that has another id.  Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text"))
-    profiles = stored(texts.mapInArrow(_profiles(shingle_words), "doc_id long, node long, n_shingles long, tally binary"), "shingle-sets")
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    profiles = stored(
+        hashed.mapInArrow(_profiles(shingle_words), "doc_id long, text_hash long, node long, n_shingles long, tally binary"), "shingle-sets"
+    )
 
     signed = texts.select("text").mapInArrow(
         _signed(shingle_words, percent, common_shingles(texts, shingle_words)), "signature long, node long"
@@ -465,19 +469,31 @@ def jaccard_components(documents: DataFrame, shingle_words: int = 5, percent: in
     placed = profiles.drop("tally").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "root", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+        "doc_id",
+        "n_shingles",
+        F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "text_hash",
+        "root",
     )
 
 
 def one_of_each(documents: DataFrame, components: DataFrame) -> DataFrame:
-    """Keep the document that names each component and drop the others, with all columns of ``documents``.
+    """Keep one row of each component, one with the smallest ``doc_id``, with all columns of ``documents``.
 
-    Rows with a null ``doc_id`` stay.
+    ``components`` is the result of ``jaccard_components``.  Of repeated rows one stays.  Different texts
+    that share a ``doc_id`` are judged by themselves.  Rows with a null ``doc_id`` stay.
     """
-    dropped = components.where("component_id != doc_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti")
+    kept = (
+        components.where("component_id = doc_id")
+        .groupBy(F.col("doc_id").alias("kept_id"), F.coalesce("root", "text_hash").alias("component"))
+        .agg(F.min("text_hash").alias("kept_hash"), F.count("*").alias("times"))
+    )
+    same = (documents["doc_id"] == F.col("kept_id")) & (F.xxhash64(documents["text"]) == F.col("kept_hash"))
+    once = documents.join(kept.where("times = 1"), same, "left_semi")
+    repeated = documents.join(kept.where("times > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(repeated).unionByName(documents.where("doc_id is null"))
 
 
 def word_shingle_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of the documents table: four-word shingles, similarity 0.85 or more."""
-    return jaccard_components(read_documents(spark, data_dir), shingle_words=4, percent=85)
+    return jaccard_components(read_documents(spark, data_dir), shingle_words=4, percent=85).select("doc_id", "n_shingles", "component_id")
