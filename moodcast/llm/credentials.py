@@ -1,9 +1,9 @@
 """Find secrets in documents, and weak candidates by linking the parts of a credential.
 
 Assigned secrets, access key ids and long hexadecimal strings are reported wherever they stand.
-Other random-looking strings are weak candidates.  They are reported only if an identifier, such
-as a user name or an access key id, lies close by.  Candidates and identifiers meet in an interval
-join over bins of text positions.  Only functions of Spark SQL are used.
+Other random-looking strings are weak candidates.  They are reported only if another part of a
+credential lies close by: an identifier, such as a user name or an access key id, or the address of an
+endpoint that they are not part of.  They meet in an interval join over bins of text positions.  Only functions of Spark SQL are used.
 """
 
 from __future__ import annotations
@@ -116,14 +116,15 @@ def secret_spans(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
     """All reported secrets: the columns of ``candidates``, and ``has_endpoint`` for weak ones.
 
     Weak candidates that overlap another secret are left out, as are those without an
-    identifier within ``scope`` characters.  A null text has no secrets.  Equal rows of ``documents``
+    identifier or endpoint within ``scope`` characters.  For a candidate inside an address, endpoints don't count.  A null text has no secrets.  Equal rows of ``documents``
     are searched once.
     """
     found = stored(candidates(documents), "secret-candidates")
     order = Window.partitionBy("doc_id", "text_hash").orderBy("start", "rank")
     base = F.col("rank") < len(BASE)
     apart = (
-        found.where(F.col("rank") <= len(BASE))
+        found.where((F.col("rank") <= len(BASE)) | (F.col("kind") == "endpoint"))
+        .withColumn("address_end", F.max(F.when(F.col("kind") == "endpoint", F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("reached", F.max(F.when(base, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("next", F.min(F.when(base, F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing)))
         .where(
@@ -131,11 +132,16 @@ def secret_spans(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
             & (F.coalesce("reached", F.lit(0)) <= F.col("start"))
             & (F.col("end") <= F.coalesce("next", F.col("end")))
         )
-        .select(*found.columns)
+        .select(*found.columns, (F.coalesce("address_end", F.lit(0)) > F.col("start")).alias("in_address"))
+    )
+    identified = _near(apart, found.where("kind in ('identifier', 'access')"), scope, "identified")
+    with_endpoint = _near(apart, found.where("kind = 'endpoint'"), scope, "has_endpoint")
+    weak = (
+        identified.unionByName(with_endpoint, allowMissingColumns=True)
+        .groupBy(*apart.columns)
+        .agg(F.max("identified").alias("identified"), F.max("has_endpoint").alias("has_endpoint"))
+        .where("identified or (has_endpoint and not in_address)")
     )
-    linked = _near(apart, found.where("kind in ('identifier', 'access')"), scope, "identified")
-    with_endpoint = _near(linked, found.where("kind = 'endpoint'"), scope, "has_endpoint")
-    weak = linked.join(with_endpoint.select(*found.columns, "has_endpoint"), found.columns, "left")
     return found.where(base).withColumn("has_endpoint", F.lit(None).cast("boolean")).unionByName(
         weak.select(*found.columns, F.coalesce("has_endpoint", F.lit(False)).alias("has_endpoint"))
     )
