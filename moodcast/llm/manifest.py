@@ -65,19 +65,21 @@ def _joined(digests: Iterable[str]) -> str:
     return sha256("".join(digests).encode()).hexdigest()
 
 
-def _page(key: tuple, nodes: pd.DataFrame) -> pd.DataFrame:
+def _page(nodes: pd.DataFrame) -> pd.DataFrame:
     """The records above up to ``PAGE_NODES`` neighbouring nodes; the last is the page's top and has ``levels``.
 
     A tree that is complete has no more levels, and its root becomes a record without children.
     """
-    row, levels = nodes.sort_values("rank")["digest"].tolist(), min(PAGE_LEVELS, int(nodes["levels"].iloc[0]))
+    nodes = nodes.sort_values("rank")
+    first, row = nodes.iloc[0], nodes["digest"].tolist()
+    levels = min(PAGE_LEVELS, int(first["levels"]))
     records = {} if levels else {row[0]: []}
     for _ in range(levels):
         runs = [row[k : k + FANOUT] for k in range(0, len(row), FANOUT)]
         row = [_joined(run) for run in runs]
         records |= zip(row, runs)
     made = pd.DataFrame({"digest": list(records), "children": list(records.values())})
-    made["tree"], made["page"], made["levels"] = key[0], key[1], None
+    made["tree"], made["page"] = first["tree"], first["rank"] // PAGE_NODES
     made["levels"] = pd.array([None] * (len(made) - 1) + [levels], dtype="Int32")
     return made[["tree", "page", "digest", "children", "levels"]]
 
@@ -86,10 +88,12 @@ def _grow(nodes: DataFrame) -> Tree:
     """Build trees over ``tree``, ``rank`` and ``digest``."""
     powers = F.array(*[F.lit(FANOUT**k) for k in range(40)])
     levels = F.size(F.filter(powers, lambda power: power < F.col("count")))
+    # One key for tree and page: rows joined by tree would otherwise stay together, a large tree in one task.
+    page = F.concat_ws(" ", F.expr(f"rank div {PAGE_NODES}"), "tree")
     sizes, tables = nodes.groupBy("tree").count().select("tree", levels.alias("levels")), []
     while True:
         left = sizes.select("tree", F.greatest(F.col("levels") - PAGE_LEVELS * len(tables), F.lit(0)).alias("levels"))
-        pages = nodes.join(left, "tree").groupBy("tree", F.expr(f"rank div {PAGE_NODES}").alias("page"))
+        pages = nodes.join(left, "tree").groupBy(page)
         tables.append(stored(pages.applyInPandas(_page, RECORDS), "records"))
         tops = tables[-1].where("levels is not null")
         if tops.where("page > 0").isEmpty():
