@@ -59,35 +59,57 @@ def sparse_entries(df: DataFrame, vector_col: str, keys: list[str]) -> DataFrame
     return df.select(*keys, F.inline(entries)).where(F.col("count") != 0)
 
 
+#: Word vectors are fitted in parts side by side and averaged after each round.  A part has about this
+#: many rows, but there are never fewer than ``LEAST_PARTS``, so that no task reads all rows.
+ROWS_PER_PART = 100_000
+LEAST_PARTS = 8
+FIT_ROUNDS = 8
+
+
 def fit_word2vec(
     df: DataFrame,
     input_col: str = "base_words",
     vector_size: int = 100,
     min_count: int = 100,
     seed: int = 1291,
-    num_partitions: int = 1,
-) -> Word2VecModel:
-    """Skip-gram word vectors learned from the word lists of all rows."""
+    rounds: int = FIT_ROUNDS,
+) -> Word2VecModel | None:
+    """Skip-gram word vectors learned from the word lists of all rows; None if no word is frequent enough.
+
+    The vectors depend on the rows, the seed and the number of rounds, not on the cluster.
+    """
+    frequent = df.select(F.explode(input_col).alias("word")).groupBy("word").count().where(F.col("count") >= min_count)
+    if frequent.isEmpty():
+        return None
     w2v = Word2Vec(
         vectorSize=vector_size,
         minCount=min_count,
         seed=seed,
         inputCol=input_col,
         outputCol="_w2v_sum",
-        numPartitions=num_partitions,
+        numPartitions=max(LEAST_PARTS, -(-df.count() // ROWS_PER_PART)),
+        maxIter=rounds,
     )
     return w2v.fit(df)
 
 
 def mean_word_vectors(
-    df: DataFrame, model: Word2VecModel, input_col: str = "base_words", output_col: str = "vector"
+    df: DataFrame,
+    model: Word2VecModel | None,
+    input_col: str = "base_words",
+    output_col: str = "vector",
+    vector_size: int = 100,
 ) -> DataFrame:
     """Add the mean vector of the words that have one (repeats weigh in), zeros when none has.
 
+    Without a model no word has a vector.
+
     Word2VecModel.transform divides the vector sum by the number of all words.  A count of
     in-vocabulary words from a CountVectorizerModel over the same vocabulary rescales it to
     the mean over known words; both stages broadcast the vocabulary the model already holds.
     """
+    if model is None:
+        return df.withColumn(output_col, F.array_repeat(F.lit(0.0), vector_size))
     size = model.getVectorSize()
     vocab = [r.word for r in model.getVectors().select("word").collect()]
     counter = CountVectorizerModel.from_vocabulary(vocab, inputCol=input_col, outputCol="_known")

@@ -47,8 +47,10 @@ def parse_labelled_lines(
     Output columns: ``file_name``, ``line_no``, ``line``, ``n_fields``, ``label_text``, ``body`` and
     ``reason`` ('ok', 'too_few_fields' or 'bad_label').
     """
-    fields = csv_fields(F.col("line"))
-    parsed = lines.select(
+    # A generator makes the fields, so that later filters and columns read them instead of splitting the line again.
+    split = lines.select("file_name", "line_no", "line", F.explode(F.array(csv_fields(F.col("line")))).alias("fields"))
+    fields = F.col("fields")
+    parsed = split.select(
         "file_name",
         "line_no",
         "line",

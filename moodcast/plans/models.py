@@ -13,7 +13,6 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    LinearSVC,
     LogisticRegression,
     RandomForestClassifier,
 )
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 from moodcast.functions.text import clean_text
 from moodcast.operators import features as FE
 from moodcast.operators import training_data as TD
+from moodcast.operators.linear_svm import fit_linear_svm
 
 # Settings of the production model.
 MAX_TRAINING_ROWS = 500_000
@@ -165,25 +165,13 @@ def train_polarity_tree(
     return model.transform(test)
 
 
-def fit_word2vec_lenient(df: DataFrame, min_count: int, **kw):
-    """Fit word vectors, lowering ``min_count`` only when no word reaches it."""
-    while True:
-        try:
-            return FE.fit_word2vec(df, min_count=min_count, **kw)
-        except Exception as exc:  # the vocabulary is empty
-            if min_count <= 1 or "vocabulary" not in str(exc).lower():
-                raise
-            min_count = max(1, min_count // 2)
-
-
-def word_vector_rows(rows: DataFrame, min_count: int = 100, seed: int = SAMPLE_SEED, partitions: int = 1) -> DataFrame:
+def word_vector_rows(rows: DataFrame, min_count: int = 100, seed: int = SAMPLE_SEED) -> DataFrame:
     """Rows with ``base_words`` and their mean word vector ``vector`` (array of 100 doubles).
 
-    The vectors depend on ``partitions``, the number of parts fitted side by side, but not on the cluster.
+    Only words that occur ``min_count`` times have a vector; a small input may need a smaller number.
     """
     words = FE.base_words(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_word2vec_lenient(words, min_count=min_count, seed=seed, num_partitions=partitions)
-    return FE.mean_word_vectors(words, model)
+    return FE.mean_word_vectors(words, FE.fit_word2vec(words, min_count=min_count, seed=seed))
 
 
 def train_word2vec_logistic(lines: DataFrame, max_rows: int = 5000, min_count: int = 100, seed: int = SAMPLE_SEED):
@@ -213,17 +201,15 @@ def train_word2vec_logistic(lines: DataFrame, max_rows: int = 5000, min_count: i
 
 
 def train_linear_svm(lines: DataFrame, max_rows: int = 10_000, min_count: int = 100, seed: int = SAMPLE_SEED):
-    """Linear SVM (hinge loss, up to 1,000 iterations, reg 0.001) on mean word vectors.
+    """Linear SVM (hinge loss, reg 0.001) on mean word vectors.
 
     Works on sentences with white space squeezed only.  Returns (rows, training_error).
     """
     rows = TD.random_sample(TD.squeezed_binary_rows(lines), max_rows, seed)
-    vec = word_vector_rows(rows, min_count, seed).withColumn("features", array_to_vector("vector"))
-    vec = spread(vec).persist(StorageLevel.MEMORY_AND_DISK)
-    model = LinearSVC(maxIter=1000, regParam=0.001).fit(vec)
-    r = model.transform(vec).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") != F.col("label").cast("double")).alias("bad")
-    ).first()
+    vectors = word_vector_rows(rows, min_count, seed).select("line_no", "label", "vector")
+    vectors = spread(vectors).persist(StorageLevel.MEMORY_AND_DISK)
+    model = fit_linear_svm(vectors, reg_param=0.001)
+    r = vectors.agg(F.count(F.lit(1)).alias("n"), F.count_if(model.predicted("vector") != F.col("label")).alias("bad")).first()
     return r.n, (r.bad / r.n if r.n else None)
 
 

@@ -29,6 +29,7 @@ from moodcast.operators import training_data as TD
 from moodcast.operators import volume as VO
 from moodcast.plans import jobs as J
 from moodcast.plans import models as MD
+from moodcast.plans import selection as SL
 from moodcast.plans import service as SV
 from moodcast.session import fresh_dir
 from moodcast.sources import archive as AR
@@ -662,6 +663,11 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("line_no", "label", "predicted_label")
 
 
+def select_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of four kinds of model; the best is saved."""
+    return SL.select_model(_lines(spark, data_dir), fresh_dir(spark, "chosen-model"))
+
+
 def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training error of a linear SVM on mean word vectors."""
     n, err = MD.train_linear_svm(_lines(spark, data_dir))
