@@ -29,12 +29,13 @@ from moodcast.operators import training_data as TD
 from moodcast.operators import volume as VO
 from moodcast.plans import jobs as J
 from moodcast.plans import models as MD
+from moodcast.plans import schedule as SC
 from moodcast.plans import selection as SL
 from moodcast.plans import service as SV
 from moodcast.session import fresh_dir
 from moodcast.sources import archive as AR
 from moodcast.sources import published as PB
-from moodcast.sources.tables import load_watch_terms, read_table, read_table_stream
+from moodcast.sources.tables import load_watch_terms, read_table, read_table_stream, table_path
 from moodcast.streaming import jobs as SJ
 
 # Defaults of the scheduled jobs.
@@ -407,7 +408,7 @@ def republish_late_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the published hours that got keyword posts after they were last written."""
     published_path, index_path = fresh_dir(spark, "published"), fresh_dir(spark, "bucket-index")
     PB.write_published(_published(spark, data_dir), published_path)
-    PB.write_index(_index(spark, data_dir), index_path)
+    PB.write_index(BI.newest_entries(_index(spark, data_dir)), index_path)
     SV.republish_late_hours(
         spark, _raw(spark, data_dir), published_path, index_path, _model(spark, data_dir), _terms(spark, data_dir)
     )
@@ -420,6 +421,22 @@ def bootstrap_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return SV.bootstrap(spark, raw, _lines(spark, data_dir), _terms(spark, data_dir), fresh_dir(spark, "service"))
 
 
+def run_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the service over the whole message log, until three hours after the last message; what is published then."""
+    terms = _terms(spark, data_dir)
+    settings = SC.Settings(
+        topic=terms.topic,
+        keywords=terms.keywords,
+        storage=fresh_dir(spark, "service"),
+        model=J.ensure_sentiment_model(spark, data_dir),
+        folder=table_path(data_dir, "raw_messages"),
+        lookback_hours=LOOKBACK_HOURS,
+    )
+    last = _raw(spark, data_dir).agg(F.unix_seconds(F.max("broker_ts"))).first()[0] or 0
+    SC.run_once(spark, settings, dt.datetime.fromtimestamp(last, dt.timezone.utc) + dt.timedelta(hours=LOOKBACK_HOURS))
+    return PB.read_published(spark, f"{settings.storage}/published")
+
+
 # ---------------------------------------------------------------------------------------
 # Streams
 # ---------------------------------------------------------------------------------------
@@ -429,16 +446,15 @@ def _ingested(spark, data_dir) -> str:
     """Run the ingest job, and return the folder with its ``archive`` and its ``batches`` report."""
     base = fresh_dir(spark, "ingest")
     raw = read_table_stream(spark, data_dir, "raw_messages")
-    progress = SJ.run_to_end(SJ.ingest(raw, _terms(spark, data_dir).topic, f"{base}/archive", f"{base}/_checkpoint"))
-    SJ.record_batches(spark, progress, SJ.INGEST_METRICS, f"{base}/batches")
+    with SJ.recorded_batches(spark, SJ.INGEST_METRICS, f"{base}/batches"):
+        SJ.run_to_end(SJ.ingest(raw, _terms(spark, data_dir).topic, f"{base}/archive", f"{base}/_checkpoint"))
     return base
 
 
 def ingest_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the ingest job recorded for each micro-batch: messages, posts, and rejects by reason."""
     counts = ["posts", *M.REJECT_REASONS]
-    schema = ", ".join(f"{c} bigint" for c in [*counts, "batch_id"])
-    batches = spark.read.schema(schema).parquet(f"{_ingested(spark, data_dir)}/batches")
+    batches = SJ.read_batches(spark, f"{_ingested(spark, data_dir)}/batches", counts)
     return batches.select("batch_id", sum(F.col(c) for c in counts).alias("messages"), *counts)
 
 
@@ -452,8 +468,9 @@ def publish_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log through the topic filter into a keyless message sink."""
     topic = _terms(spark, data_dir).topic
     base = fresh_dir(spark, "producer")
-    q = SJ.publish_topic(read_table_stream(spark, data_dir, "raw_messages"), topic, f"{base}/topic", f"{base}/_checkpoint")
-    SJ.record_batches(spark, SJ.run_to_end(q), SJ.PUBLISH_METRICS, f"{base}/batches")
+    raw = read_table_stream(spark, data_dir, "raw_messages")
+    with SJ.recorded_batches(spark, SJ.PUBLISH_METRICS, f"{base}/batches"):
+        SJ.run_to_end(SJ.publish_topic(raw, topic, f"{base}/topic", f"{base}/_checkpoint"))
     return spark.read.schema("key binary, value binary").parquet(f"{base}/topic")
 
 

@@ -44,7 +44,7 @@ def republish_late_hours(
     Hours with keyword posts but no index entry are published too.  New entries are dated no earlier
     than the newest message, so a second run without new messages changes nothing.
     """
-    with exclusive_writer(spark, published_path):
+    with exclusive_writer(spark, published_path) as lease:
         posts = M.posts(raw, terms.topic).withColumn("ts", F.col("hour_ts"))
         posts = KW.filter_keywords(posts, terms.keywords)
         written = PB.read_index(spark, index_path).groupBy("ts").agg(F.max("written_at").alias("written_at"))
@@ -59,6 +59,7 @@ def republish_late_hours(
         repaired = fresh_dir(spark, "repaired")
         rows.write.parquet(repaired)
         rows = spark.read.schema(rows.schema).parquet(repaired)
+        lease.check()
         PB.write_published(rows, published_path)
         newest = F.timestamp_micros(F.lit(raw.agg(F.unix_micros(F.max("broker_ts"))).first()[0]))
         entries = BI.build_entries(rows).withColumn("written_at", F.greatest(F.current_timestamp(), newest))

@@ -8,8 +8,10 @@ is absent, as in a local run, one fresh folder is made and set once for the sess
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -77,18 +79,57 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
+@dataclass(frozen=True)
+class Lease:
+    """The right to write a table until ``expires`` (epoch milliseconds); later leases have higher numbers."""
+
+    spark: SparkSession
+    folder: str
+    number: int
+    expires: int
+    owner: str
+
+    def others(self) -> list[tuple[int, int]]:
+        """Number and expiry of all other leases that were not given back."""
+        return [(number, expires) for number, expires, owner in _leases(self.spark, self.folder) if owner != self.owner]
+
+    def check(self) -> None:
+        """Refuse to go on if the lease has expired or a later one was given out.  Call it right before writing."""
+        if _now() >= self.expires or any(number >= self.number for number, _ in self.others()):
+            raise RuntimeError(f"the lease on {self.folder} has passed to another writer or expired")
+
+
+def _leases(spark: SparkSession, folder: str) -> list[tuple[int, int, str]]:
+    fs, hadoop_folder = _hadoop_path(spark, folder)
+    parts = [status.getPath().getName().split("-") for status in fs.listStatus(hadoop_folder)]
+    return [(int(number), int(expires), owner) for number, expires, owner in parts]
+
+
+def _now() -> int:
+    return time.time_ns() // 1_000_000
+
+
 @contextmanager
-def exclusive_writer(spark: SparkSession, table_path: str):
-    """Hold a lock file beside a table so only one writer at a time replaces its parts.
+def exclusive_writer(spark: SparkSession, table_path: str, minutes: float = 60):
+    """Hold a lease on a table, so that only one writer at a time replaces its parts.
 
-    The lock is created atomically on the cluster file system; a second writer fails fast
-    instead of interleaving partition overwrites.  The lock file, which this call made,
-    is removed on exit.
+    A second writer fails at once.  A writer that crashed keeps others out only until its lease
+    expires; if it comes back later, ``check`` stops it.  Leases are empty files in a folder beside the table, named by
+    number, expiry and owner.  A writer first puts down its own and then looks for others, so of two that
+    start together at most one goes on.  On exit it removes the file that it made.
     """
-    fs, lock = _hadoop_path(spark, table_path.rstrip("/") + ".lock")
-    if not fs.createNewFile(lock):
-        raise RuntimeError(f"another writer holds {table_path}.lock")
+    folder = table_path.rstrip("/") + ".leases"
+    fs, hadoop_folder = _hadoop_path(spark, folder)
+    fs.mkdirs(hadoop_folder)
+    now = _now()
+    number = max([now, *(number + 1 for number, _, _ in _leases(spark, folder))])
+    lease = Lease(spark, folder, number, now + int(minutes * 60_000), uuid.uuid4().hex)
+    _, own = _hadoop_path(spark, f"{folder}/{lease.number}-{lease.expires}-{lease.owner}")
+    if not fs.createNewFile(own):
+        raise RuntimeError(f"{own} exists already")
     try:
-        yield
+        if any(expires > _now() for _, expires in lease.others()):
+            raise RuntimeError(f"another writer holds a lease on {table_path}")
+        yield lease
     finally:
-        fs.delete(lock, False)
+        fs.delete(own, False)

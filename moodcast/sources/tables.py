@@ -47,22 +47,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a stream of its files, with the declared schema.
+#: A micro-batch starts no more files than fit into this, so that a long backlog is worked off in steps.
+BATCH_BYTES = 64 << 30
+
+
+def read_files_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Read a Parquet table as a stream of its files, with a declared schema.
 
     A table stored as one file is streamed from its folder with a file-name filter; a table
     stored as a folder of part files is streamed as the folder.
     """
-    path = table_path(data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if is_file(spark, path):
         folder, name = posixpath.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Read one of the known tables as a stream."""
+    return read_files_stream(spark, table_path(data_dir, name), SCHEMAS[name], batch_bytes)
+
+
 TOPIC_RECORDS = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
 
@@ -77,9 +83,20 @@ def from_topic_columns(records: DataFrame) -> DataFrame:
     )
 
 
-def read_topic_stream(spark: SparkSession, path: str) -> DataFrame:
+def read_topic_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A published topic kept in a folder, as a stream of raw messages."""
-    return from_topic_columns(spark.readStream.schema(TOPIC_RECORDS).parquet(path))
+    return from_topic_columns(spark.readStream.schema(TOPIC_RECORDS).option("maxBytesPerTrigger", batch_bytes).parquet(path))
+
+
+def read_kafka_stream(spark: SparkSession, servers: str, topic: str, batch_messages: int = 10_000_000, **options: str) -> DataFrame:
+    """A Kafka topic as a stream of raw messages, from its first one on.
+
+    ``batch_messages`` bounds a micro-batch over all partitions, and ``options`` are further ones of Spark's Kafka
+    source.  The session needs the connector.
+    """
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    settings = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(batch_messages), **options}
+    return from_topic_columns(reader.options(**settings).load())
 
 
 @dataclass(frozen=True)

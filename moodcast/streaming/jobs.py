@@ -9,17 +9,22 @@ use them; a long-running deployment starts the same query with a processing-time
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
+from contextlib import contextmanager
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from moodcast.functions.text import clean_text
-from moodcast.functions.times import utc_wall_time
 from moodcast.operators import keywords as KW
 from moodcast.operators import messages as M
 from moodcast.session import path_exists
+from moodcast.sources.archive import archive_records
 from moodcast.sources.tables import WatchTerms
+from moodcast.sources.upserts import read_upserts, upsert
 
 INGEST_METRICS = "ingest"
 PUBLISH_METRICS = "producer"
@@ -43,15 +48,60 @@ def batch_metrics(progress: list, name: str) -> list[dict]:
     return out
 
 
-def record_batches(spark: SparkSession, progress: list, name: str, path: str) -> None:
-    """Store the observed metrics of each micro-batch that read messages, one row per ``batch_id``.
+class _BatchRecorder(StreamingQueryListener):
+    """Stores the observed metrics of each micro-batch when it ends, one row per ``batch_id``."""
+
+    def __init__(self, spark: SparkSession, name: str, path: str) -> None:
+        self.spark, self.name, self.path = spark, name, path
+        self.running: set[str] = set()
+        self.failure: Exception | None = None
+
+    def onQueryStarted(self, event) -> None:
+        self.running.add(str(event.runId))
+
+    def onQueryProgress(self, event) -> None:
+        try:
+            for metrics in batch_metrics([event.progress], self.name):
+                if any(v for k, v in metrics.items() if k != "batch_id"):
+                    schema = ", ".join(f"{c} bigint" for c in metrics)
+                    row = self.spark.createDataFrame([tuple(metrics.values())], schema)
+                    upsert(row, self.path, schema, ["batch_id"])
+        except Exception as exc:  # raised when the recording ends, as Spark drops what a listener raises
+            self.failure = exc
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.running.discard(str(event.runId))
+
+    def finish(self) -> None:
+        """Wait until the reports of all queries that have ended are stored."""
+        while self.running - {str(query.runId) for query in self.spark.streams.active}:
+            time.sleep(0.05)
+        if self.failure:
+            raise self.failure
+
 
-    All metrics are counts.  A batch that was repeated after a restart replaces its earlier row.
+@contextmanager
+def recorded_batches(spark: SparkSession, name: str, path: str):
+    """Store the observed metrics ``name`` of each micro-batch while queries run, as soon as the batch has ended.
+
+    All metrics are counts.  Batches that read no messages are left out, and one that was repeated
+    after a restart replaces its earlier row.  If the process dies, the reports of all earlier batches are there.
     """
-    rows = [m for m in batch_metrics(progress, name) if any(v for k, v in m.items() if k != "batch_id")]
-    if rows:
-        table = spark.createDataFrame([tuple(r.values()) for r in rows], ", ".join(f"{k} bigint" for k in rows[0]))
-        table.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+    recorder = _BatchRecorder(spark, name, path)
+    spark.streams.addListener(recorder)
+    try:
+        yield
+        recorder.finish()
+    finally:
+        spark.streams.removeListener(recorder)
+
+
+def read_batches(spark: SparkSession, path: str, counts: list[str]) -> DataFrame:
+    """The stored counts of each micro-batch."""
+    return read_upserts(spark, path, ", ".join(f"{c} bigint" for c in ["batch_id", *counts]), ["batch_id"])
 
 
 def _start(writer, trigger_available_now: bool, processing_time: str):
@@ -67,9 +117,12 @@ def publish_topic(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str = "60 seconds",
+    kafka_servers: str | None = None,
 ) -> StreamingQuery:
     """Producer: keep statuses with string text that mention the topic; publish them keyless.
 
+    With ``kafka_servers`` the records go to the Kafka topic named by ``sink_path``, otherwise to a folder.
+
     Output rows have the columns of a Kafka record: a null key, the input bytes as value, and the
     topic, partition, offset and timestamp they arrived with.  Dropped messages are counted per
     micro-batch in the ``producer`` observed metrics.
@@ -87,10 +140,18 @@ def publish_topic(
         F.col("msg_offset").alias("offset"),
         F.col("broker_ts").alias("timestamp"),
     )
+    if kafka_servers:
+        writer = kafka_writer(out.select("key", "value").writeStream, kafka_servers, sink_path)
+        return _start(writer.option("checkpointLocation", checkpoint), available_now, processing_time).start()
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return _start(writer, available_now, processing_time).start(sink_path)
 
 
+def kafka_writer(writer: DataStreamWriter, servers: str, topic: str) -> DataStreamWriter:
+    """Set up a stream writer for a Kafka topic; the session needs Spark's Kafka connector."""
+    return writer.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
+
+
 def ingest(
     raw_stream: DataFrame,
     topic: str,
@@ -110,14 +171,13 @@ def ingest(
         F.count_if(F.col("reason") == reason).alias(reason) for reason in M.REJECT_REASONS
     ]
     observed = r.observe(INGEST_METRICS, *metrics)
-    posts = observed.where(F.col("reason") == "ok").select(
+    kept = observed.where(F.col("reason") == "ok").select(
         F.col("text").alias("tweet"),
         clean_text(F.col("text")).alias("sentence"),
-        F.concat(F.date_format(utc_wall_time(F.col("minute")), "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+00:00")).alias(
-            "created_at"
-        ),
-        F.to_date(utc_wall_time(F.col("minute"))).alias("date"),
+        F.col("minute").alias("created_at"),
+        "broker_ts",
     )
+    posts = archive_records(kept)
     writer = (
         posts.writeStream.format("json")
         .partitionBy("date")
@@ -155,45 +215,40 @@ def hourly_sentiment(
 ) -> StreamingQuery:
     """Positive and negative counts per event hour and keyword, kept up to date as posts arrive.
 
-    A tumbling one-hour event-time window with a watermark bounds the state.  Every batch
-    emits the windows it changed (update mode); they are written under their batch id, so a
-    replayed batch overwrites its own output.  ``read_hourly_sentiment`` merges the updates.
+    A tumbling one-hour event-time window with a watermark bounds the state.  State is kept by
+    hour and keyword, so after a restart with another watch list each keyword goes on with its own
+    counts.  A row with an empty keyword counts all keyword posts of an hour; it marks hours in which a
+    keyword has none.  Every batch emits the counts it changed, and they replace the
+    stored ones under the batch's number, so a replayed batch changes nothing.
     """
     posts = KW.filter_keywords(M.posts(raw_stream, terms.topic), terms.keywords, "sentence")
     scored = model.transform(posts).select("created_at", "tweet", "prediction")
+    found = F.concat(F.array(F.lit("")), KW.matched_keywords(F.col("tweet"), terms.keywords))
     is_negative = F.col("prediction") == 0
-    low = F.lower(F.col("tweet"))
-    aggs = []
-    for i, k in enumerate(terms.keywords):
-        hit = F.contains(low, F.lit(k))
-        aggs += [F.count_if(hit & ~is_negative).alias(f"_pos{i}"), F.count_if(hit & is_negative).alias(f"_neg{i}")]
     counts = (
         scored.withWatermark("created_at", watermark)
-        .groupBy(F.window("created_at", "1 hour"))
-        .agg(*aggs)
-        .select(F.unix_seconds(F.col("window.start")).alias("ts"), *_agg_names(len(terms.keywords)))
+        .withColumn("keyword", F.explode(found))
+        .groupBy(F.window("created_at", "1 hour"), "keyword")
+        .agg(F.count_if(~is_negative).alias("positive"), F.count_if(is_negative).alias("negative"))
+        .select(F.unix_seconds(F.col("window.start")).alias("ts"), "keyword", "positive", "negative")
     )
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        rows = KW.unpivot_counts(batch, ["ts"], terms.keywords)
-        rows.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
+        upsert(batch, updates_path, HOURLY_COUNTS, ["ts", "keyword"], version=batch_id)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_updates)
     return _start(writer, available_now, processing_time).start()
 
 
-def _agg_names(n: int) -> list[str]:
-    out = []
-    for i in range(n):
-        out += [f"_pos{i}", f"_neg{i}"]
-    return out
+HOURLY_COUNTS = "ts bigint, keyword string, positive bigint, negative bigint"
 
 
-def read_hourly_sentiment(spark: SparkSession, updates_path: str, keywords: list[str]) -> DataFrame:
-    """Latest counts of these keywords from the update log, one row per hour and keyword."""
-    updates = spark.read.schema("ts bigint, keyword string, positive bigint, negative bigint, batch_id bigint").parquet(updates_path)
-    latest = F.max_by(F.struct("positive", "negative"), F.col("batch_id")).alias("c")
-    return updates.where(F.col("keyword").isin(keywords)).groupBy("ts", "keyword").agg(latest).select("ts", "keyword", "c.*")
+def read_hourly_sentiment(spark: SparkSession, updates_path: str, keywords: Sequence[str]) -> DataFrame:
+    """Latest counts of these keywords, one row per keyword and hour with keyword posts."""
+    counts = read_upserts(spark, updates_path, HOURLY_COUNTS, ["ts", "keyword"])
+    hours = counts.where("keyword = ''").select("ts", F.explode(KW.keyword_array(keywords)).alias("keyword"))
+    none = {c: F.coalesce(c, F.lit(0)) for c in ("positive", "negative")}
+    return hours.join(counts, ["ts", "keyword"], "left").withColumns(none)
 
 
 def accumulate(

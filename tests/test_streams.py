@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from moodcast.operators import keywords as KW
 from moodcast.operators import messages as M
 from moodcast.plans import jobs as J
 from moodcast.plans import models as MD
+from moodcast.plans import queries as Q
+from moodcast.plans import schedule as SC
 from moodcast.sources import archive as AR
-from moodcast.sources.tables import RAW_MESSAGES, load_watch_terms, read_table
+from moodcast.sources import published as PB
+from moodcast.sources.tables import RAW_MESSAGES, WatchTerms, load_watch_terms, read_table
 from moodcast.streaming import jobs as SJ
 from tests.helpers import rows_of, same_multiset
 
@@ -48,7 +55,7 @@ def test_ingest_restart_adds_no_duplicates(spark, sf0001, split_log):
     q = SJ.ingest(_stream(spark, split_log, first + ["part-2.parquet", "part-3.parquet"]), terms.topic, f"{base}/a", f"{base}/cp")
     SJ.run_to_end(q)
     got = rows_of(AR.read_archive(spark, f"{base}/a").select("tweet", "sentence", "created_at"))
-    want = rows_of(AR.archive_records(M.posts(read_table(spark, sf0001, "raw_messages"), terms.topic)).drop("date"))
+    want = rows_of(AR.archive_records(M.posts(read_table(spark, sf0001, "raw_messages"), terms.topic)).drop("date", "arrived_at"))
     ok, a, b = same_multiset(got, want)
     assert ok, (a, b)
 
@@ -78,3 +85,52 @@ def test_score_stream_equals_batch(spark, sf0001, split_log):
     want = rows_of(batch.select("tweet", "created_at", "prediction"))
     ok, a, b = same_multiset(got, want)
     assert ok, (a, b)
+
+
+def test_changed_watch_list_keeps_counts_apart(spark, sf0001, split_log):
+    terms = load_watch_terms(spark, sf0001)
+    model = MD.load_model(J.ensure_sentiment_model(spark, sf0001))
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = [f"part-{i}.parquet" for i in range(4)]
+    before, after = WatchTerms(terms.topic, terms.keywords[:3]), WatchTerms(terms.topic, terms.keywords[2:4][::-1])
+    for watched, seen in ((before, files[:2]), (after, files)):
+        stream = _stream(spark, split_log, seen)
+        SJ.run_to_end(SJ.hourly_sentiment(stream, watched, model, f"{base}/u", f"{base}/cp", watermark="1000 days"))
+    got = {}
+    for r in SJ.read_hourly_sentiment(spark, f"{base}/u", terms.keywords[:4]).collect():
+        got[r.keyword] = got.get(r.keyword, 0) + r.positive + r.negative
+    want = dict.fromkeys(terms.keywords[:4], 0)
+    for watched, part in ((before, files[:2]), (after, files[2:])):
+        raw = spark.read.schema(RAW_MESSAGES).parquet(*[f"{split_log}/{name}" for name in part])
+        for r in J.hourly_keyword_sentiment(raw, watched, model).collect():
+            want[r.keyword] += r.positive + r.negative
+    assert got == want and want[terms.keywords[0]] > 0 and want[terms.keywords[3]] > 0
+
+
+def test_service_publishes_posts_that_arrive_in_time(spark, sf0001):
+    posts = KW.filter_keywords(M.posts(read_table(spark, sf0001, "raw_messages"), load_watch_terms(spark, sf0001).topic), load_watch_terms(spark, sf0001).keywords)
+    rows = posts.select("hour_ts", "tweet", F.unix_micros("broker_ts").alias("at")).collect()
+    want = sorted((r.hour_ts, r.tweet) for r in rows if r.at <= (r.hour_ts + 3 * 3600) * 1_000_000)
+    assert len(want) < len(rows)
+    assert sorted((r.ts, r.tweet) for r in Q.run_service(spark, sf0001).collect()) == want
+
+
+def test_service_in_steps_equals_one_run(spark, sf0001):
+    terms, base = load_watch_terms(spark, sf0001), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    model, log = J.ensure_sentiment_model(spark, sf0001), f"{sf0001}/raw_messages.parquet"
+    last = dt.datetime(2026, 3, 18, tzinfo=dt.timezone.utc)
+    published = []
+    for name, times in (("a", [last]), ("b", [dt.datetime(2026, 3, 9, 21, 47, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 10, 2, 3, tzinfo=dt.timezone.utc), last, last])):
+        settings = SC.Settings(terms.topic, terms.keywords, f"{base}/{name}", model, folder=log)
+        counts = [SC.run_once(spark, settings, now) for now in times]
+        published.append(sorted(rows_of(PB.read_published(spark, f"{base}/{name}/published"))))
+    assert published[0] == published[1] and counts[-1] == 0
+
+
+def test_settings_are_checked(tmp_path):
+    given = {"topic": "t", "keywords": ["a"], "storage": "s", "model": "m", "folder": "f"}
+    (tmp_path / "s.json").write_text(json.dumps(given))
+    assert SC.load_settings(str(tmp_path / "s.json")) == SC.Settings("t", ("a",), "s", "m", "f")
+    for wrong in ({"kafka_servers": "h:1", "kafka_topic": "t"}, {"folder": None}, {"refresh_minutes": 7}):
+        with pytest.raises(ValueError):
+            SC.Settings(**{**given, **wrong})
