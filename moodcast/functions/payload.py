@@ -20,12 +20,14 @@ def parse_payload(text: Column) -> Column:
     """Parse JSON text into a VARIANT; malformed, cut or empty text gives null.
 
     The parser ignores what follows a value, so the text is put into an array with an end
-    marker: more text after the value then breaks the array or moves the marker.
+    marker: more text after the value then breaks the array or moves the marker.  The marker is a
+    hash of the text, which a text cannot hold by intent or by chance.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    marker = F.xxhash64(text)
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker.cast("string"), F.lit("]")))
     return F.transform(
         F.array(framed),
-        lambda f: F.when(F.try_variant_get(f, "$[1]", "string") == "end", F.variant_get(f, "$[0]", "variant")),
+        lambda f: F.when(F.try_variant_get(f, "$[1]", "bigint") == marker, F.variant_get(f, "$[0]", "variant")),
     )[0]
 
 
@@ -49,6 +51,6 @@ def string_field(v: Column, path: str) -> Column:
 
 
 def bigint_field(v: Column, path: str) -> Column:
-    """The field as a 64-bit integer, or null when missing or not a number."""
-    return F.try_variant_get(v, path, "bigint")
-
+    """The field when it is a whole JSON number of at most 64 bits, else null; texts and fractions are not converted."""
+    field = F.variant_get(v, path, "variant")
+    return F.when(F.schema_of_variant(field) == "BIGINT", F.variant_get(field, "$", "bigint"))

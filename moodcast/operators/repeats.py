@@ -13,12 +13,13 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
 
     A record is a distinct offset.  It is a retry if an earlier offset of its partition has the same
     bytes, so each distinct value has one record that isn't: the first.  Counting those
-    needs no comparison between records.  Null and empty values are never retries.
+    needs no comparison between records.  A record belongs to the hour of its first copy, and each
+    later copy counts in its own hour.  Null and empty values are never retries.
     """
     source = ["topic", "kafka_partition"]
+    hour = F.timestamp_seconds(hour_epoch(F.col("broker_ts"))).alias("hour")
     records = raw.groupBy(*source, "msg_offset").agg(
         F.timestamp_seconds(hour_epoch(F.min("broker_ts"))).alias("hour"),
-        F.count(F.lit(1)).alias("copies"),
         F.max(F.when(F.octet_length("value") > 0, F.sha2("value", 256))).alias("digest"),
     )
     firsts = (
@@ -28,13 +29,16 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
         .groupBy(*source, "hour")
         .agg(F.count(F.lit(1)).alias("firsts"))
     )
-    hours = records.groupBy(*source, "hour").agg(
-        F.sum("copies").alias("messages"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("redelivered"),
-        F.count("digest").alias("valued"),
-    )
-    return hours.join(firsts, [*source, "hour"], "left").select(
-        *source, "hour", "messages", "redelivered", (F.col("valued") - F.coalesce("firsts", F.lit(0))).alias("retried")
+    own = records.groupBy(*source, "hour").agg(F.count(F.lit(1)).alias("records"), F.count("digest").alias("valued"))
+    messages = raw.groupBy(*source, hour).agg(F.count(F.lit(1)).alias("messages"))
+    none = {c: F.coalesce(c, F.lit(0)) for c in ("records", "valued", "firsts")}
+    joined = messages.join(own, [*source, "hour"], "left").join(firsts, [*source, "hour"], "left").withColumns(none)
+    return joined.select(
+        *source,
+        "hour",
+        "messages",
+        (F.col("messages") - F.col("records")).alias("redelivered"),
+        (F.col("valued") - F.col("firsts")).alias("retried"),
     )
 
 

@@ -241,7 +241,9 @@ def tune_hashing_logistic(lines: DataFrame, seed: int = SAMPLE_SEED, folds: int
     (num_features, reg_param, mean_auc); the best setting is refitted on the whole training
     part and scored on the test part.
     """
-    rows = TD.keyed_split(TD.binary_training_rows(lines), TRAIN_SHARE, SPLIT_SALT)
+    # Texts are split into words once; only the hashing differs between settings.
+    rows = FE.base_words(TD.keyed_split(TD.binary_training_rows(lines), TRAIN_SHARE, SPLIT_SALT))
+    rows = rows.select("line_no", "label", "split", "base_words")
     train = rows.where(F.col("split") == "train").withColumn(
         "fold", F.pmod(F.xxhash64(F.lit(seed), F.col("line_no")), F.lit(folds)).cast("int")
     )
@@ -249,7 +251,7 @@ def tune_hashing_logistic(lines: DataFrame, seed: int = SAMPLE_SEED, folds: int
     test = rows.where(F.col("split") == "test")
     hashing = FE.hashing_tf()
     lr = LogisticRegression(maxIter=10, elasticNetParam=0.025, family="binomial")
-    pipeline = Pipeline(stages=[FE.tokenizer(), FE.stop_words_remover(), hashing, lr])
+    pipeline = Pipeline(stages=[hashing, lr])
     grid = ParamGridBuilder().addGrid(hashing.numFeatures, [10, 100, 1000]).addGrid(lr.regParam, [0.1, 0.01]).build()
     evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(

@@ -692,8 +692,12 @@ def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_hashing_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean cross-validated ROC area of six hashed logistic settings; the best is flagged."""
-    rows, _ = MD.tune_hashing_logistic(_lines(spark, data_dir))
+    """Mean cross-validated ROC area of six hashed logistic settings; the best is flagged.
+
+    The refitted best model's area on the test rows is stored beside them.
+    """
+    rows, test_auc = MD.tune_hashing_logistic(_lines(spark, data_dir))
+    spark.createDataFrame([(test_auc,)], "test_auc double").write.parquet(fresh_dir(spark, "tuned-test-area"))
     best = max(r[2] for r in rows)
     flagged, seen = [], False
     for nf, rp, auc in rows:

@@ -55,6 +55,28 @@ def test_duplicate_deliveries(log):
     assert sorted(got.values()) == [(1, 0, 0), (2, 1, 1), (12, 2, 0)]
 
 
+def test_copies_count_in_the_hour_they_arrive(spark):
+    value = _status(1, 7, "quillon")
+    log = spark.createDataFrame([_message(0, value), _message(0, value, 70), _message(1, value, 130)], RAW_MESSAGES)
+    got = sorted((r.messages, r.redelivered, r.retried) for r in RP.duplicate_deliveries(log).collect())
+    assert got == [(1, 0, 0), (1, 0, 1), (1, 1, 0)]
+
+
+def test_only_whole_numbers_are_ids(spark):
+    ids = ["5", "5.0", "5.7", '"5"', "true", "null", "9223372036854775807", "9223372036854775808"]
+    values = [b'{"id": %s, "text": "a"}' % i.encode() for i in ids]
+    log = spark.createDataFrame([_message(k, v) for k, v in enumerate(values)], RAW_MESSAGES)
+    got = [r.status_id for r in M.decoded(log).orderBy("msg_offset").collect()]
+    assert got == [5, None, None, None, None, None, 2**63 - 1, None]
+
+
+def test_text_after_an_object_is_malformed(spark):
+    tails = ["", " \n", ",", ',"end"', ',"end"] more', "]", " {}", "x"]
+    log = spark.createDataFrame([_message(k, b'{"text": "a"}' + t.encode()) for k, t in enumerate(tails)], RAW_MESSAGES)
+    got = [r._is_object for r in M.decoded(log).orderBy("msg_offset").collect()]
+    assert got == [True, True] + [False] * 6
+
+
 def test_duplicate_deliveries_match_a_scan(spark, sf0001):
     raw = Q._raw(spark, sf0001)
     want: dict = collections.defaultdict(lambda: [0, 0, 0])
