@@ -30,7 +30,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodcast.llm.components import connected_components
@@ -50,6 +50,8 @@ GROUP_SETS = 32
 # A shingle is common if about this share of the sets has it.  There can't be more common
 # shingles than the average set has, divided by this share, so they fit on every executor.
 COMMON_SHARE = 0.0005
+# Bits of the filter that keeps most texts that no comparison needs out of the shuffle (2 MB).
+FILTER_BITS = 1 << 24
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -429,6 +431,31 @@ def _compared(size: int, percent: int):
     return run
 
 
+def _needed(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop most rows of ``texts`` whose ``doc_id`` is no ``first_id`` of ``wanted``; the others all stay.
+
+    The ids are told apart by a bit for each hash.  Their number does not change the filter's size; with very many
+    ids it only lets more rows pass.
+    """
+
+    def place(doc_id: str) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
+
+    position = place("first_id") + 1  # Spark numbers the bits from 1
+    maps = wanted.groupBy(F.bitmap_bucket_number(position).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits"))
+    width = 4096
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in maps.collect():
+        bits[(row["at"] - 1) * width : row["at"] * width] = np.frombuffer(row["bits"], np.uint8)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["place"].to_numpy()
+            yield batch.filter(pa.array((bits[at >> 3] >> (at & 7)) & 1 == 1)).select(["doc_id", "text"])
+
+    return texts.select("doc_id", "text", place("doc_id").alias("place")).mapInArrow(run, "doc_id long, text string")
+
+
 def jaccard_components(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets are similar.
 
@@ -453,10 +480,11 @@ def jaccard_components(documents: DataFrame, shingle_words: int = 5, percent: in
     met = signed.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(_met, "signature long, node long")
     firsts = profiles.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     tallies = profiles.groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("tally").alias("tally"))
-    wanted = _cells(stored(met, "common-signatures"), firsts, tallies, percent)
+    wanted = stored(_cells(stored(met, "common-signatures"), firsts, tallies, percent), "wanted")
 
+    needed = _needed(texts, wanted)
     cells = (
-        texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["first_id"]))
+        needed.join(wanted, needed["doc_id"].eqNullSafe(wanted["first_id"]))
         .select("text", "node", F.inline("cells"))
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
