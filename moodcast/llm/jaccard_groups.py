@@ -516,7 +516,7 @@ def one_of_each(documents: DataFrame, components: DataFrame) -> DataFrame:
         .groupBy(F.col("doc_id").alias("kept_id"), F.coalesce("root", "text_hash").alias("component"))
         .agg(F.min("text_hash").alias("kept_hash"), F.count("*").alias("times"))
     )
-    same = (documents["doc_id"] == F.col("kept_id")) & (F.xxhash64(documents["text"]) == F.col("kept_hash"))
+    same = (documents["doc_id"] == kept["kept_id"]) & (F.xxhash64(documents["text"]) == kept["kept_hash"])
     once = documents.join(kept.where("times = 1"), same, "left_semi")
     repeated = documents.join(kept.where("times > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"])
     return once.unionByName(repeated).unionByName(documents.where("doc_id is null"))

@@ -176,7 +176,7 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The documents that ``quality_verdicts`` keeps, with all their columns."""
     kept = quality_verdicts(documents).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
-    same = documents["doc_id"].eqNullSafe(F.col("kept_id")) & (F.xxhash64(documents["text"]) == F.col("kept_hash"))
+    same = documents["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(documents["text"]) == kept["kept_hash"])
     return documents.join(kept, same, "left_semi")
 
 
