@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodcast.llm.documents import read_documents
+from moodcast.llm.documents import read_documents, stored
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
@@ -38,7 +38,7 @@ def repeated_lines(documents: DataFrame, min_chars: int, min_documents: int) ->
         keys.where(F.char_length("key") >= min_chars)
         .select("doc_id", *_digest(F.col("key")))
         .groupBy("hash", "hash2")
-        .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
+        .agg(F.count_distinct(F.struct("doc_id")).alias("documents"), F.max("doc_id").alias("keeper"))
         .where(F.col("documents") >= min_documents)
         .select("hash", "hash2", "keeper")
     )
@@ -52,8 +52,8 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 40, min_documents
     columns with the new ``text``, and ``n_lines`` (before) and ``n_dropped``; columns of these names
     are replaced.
 
-    A null text is one empty line and becomes empty.  Each row counts as a document.  Rows that
-    share the largest ``doc_id`` all keep the line, and a null ``doc_id`` is smaller than any other.
+    A null text is one empty line and becomes empty.  Rows that share a ``doc_id`` count as one
+    document, and those that share the largest all keep the line.  A null ``doc_id`` is smaller than any other.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     lines = (
@@ -61,7 +61,8 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 40, min_documents
         .where(F.char_length("key") >= min_chars)
         .select("doc_id", "text_hash", "position", *_digest(F.col("key")))
     )
-    repeated = repeated_lines(documents, min_chars, min_documents)
+    # Stored, so that its size is known: it is sent to all tasks if small, and a line that is very common can be split if not.
+    repeated = stored(repeated_lines(documents, min_chars, min_documents), "repeated-lines")
     dropped = (
         lines.join(repeated, ["hash", "hash2"])
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
