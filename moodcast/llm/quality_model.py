@@ -35,7 +35,7 @@ FEATURES = (
     "exclamations",
     "punctuation",
 )
-# Labelled documents that a fit uses, at most: those with the smallest hash of their id.
+# Labelled documents that a fit uses, about: those with the smallest hash of their id.
 MAX_LABELLED = 20_000
 ROUNDS, PAIR_ROUNDS, PAIRS, RATE = 60, 30, 4, 0.2
 BINS, PAIR_BINS = 32, 8
@@ -176,7 +176,7 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
 def quality_scores(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """Score the quality of every document with a model learned from ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    A third of the documents, by the checksum of their id, is held out from learning.  At most
+    A third of the documents, by the checksum of their id, is held out from learning.  About
     ``max_labelled`` of the others are used.  Returns ``doc_id``, ``held_out``, ``score`` (0 to 1, higher for
     label 1) and ``predicted``, one row for each row of ``documents``.
 
@@ -186,14 +186,11 @@ def quality_scores(documents: DataFrame, labels: DataFrame, max_labelled: int =
     """
     features = stored(measured(documents), "quality-features")
     known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
-    sample = (
-        features.join(known, "doc_id")
-        .where(~held_out(F.col("doc_id"), 3, 1))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
-        .limit(max_labelled)
-        .select("features", "label")
-        .toPandas()
-    )
+    known = known.where(~held_out(F.col("doc_id"), 3, 1))
+    share = min(1.0, max_labelled / max(1, known.count()))
+    known = known.where(F.xxhash64("doc_id") <= min(int(share * 2.0**64) - 2**63, 2**63 - 1))
+    sample = features.join(known, "doc_id").select("doc_id", "features", "label").toPandas()
+    sample = sample.sort_values(["doc_id", "label"], kind="stable")
     x = np.array(sample["features"].tolist(), np.float32).reshape(len(sample), len(FEATURES))
     model = fit(x, sample["label"].to_numpy(float))
 
