@@ -2,8 +2,8 @@
 
 Every document is measured once.  Mergeable quantile sketches of the measures then give the usual
 range for each language and source, and documents far outside their own range are rejected.
-Groups with few documents use the merged sketches of their language, or of all documents.  Only
-functions of Spark SQL are used.
+The fewer documents a group has, the more its range leans on that of its language, and a small
+language's on that of all documents.  Only functions of Spark SQL are used.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from moodcast.llm.documents import read_documents, stored
 
-# Documents that a language and source must have for thresholds of their own.
-MIN_GROUP = 100
+# A wider group's range counts as much as this many documents of the group itself.
+WIDER_WEIGHT = 50
 # A document is rejected if it lies this many quartile distances beyond the middle half.
 REACH = 3.0
 # For each adaptive measure, the least quartile distance to assume.  Where nearly all documents
@@ -112,6 +112,16 @@ def _range(sketch: Column, least: float) -> Column:
     return F.struct((low - reach).alias("low"), (high + reach).alias("high"))
 
 
+def _blended(documents: Column, own: Column, wider: Column) -> Column:
+    """A group's own ranges and those of a wider group, weighted by how many documents the group has."""
+    share = documents / (documents + WIDER_WEIGHT)
+
+    def blend(m: str, end: str) -> Column:
+        return (share * own[m][end] + (1 - share) * wider[m][end]).alias(end)
+
+    return F.struct(*[F.struct(blend(m, "low"), blend(m, "high")).alias(m) for m in MEASURES])
+
+
 def adaptive_ranges(measures: DataFrame) -> DataFrame:
     """The usual range of each measure, one row for each language and source."""
     groups = stored(
@@ -134,19 +144,12 @@ def adaptive_ranges(measures: DataFrame) -> DataFrame:
         return ranges(groups).drop("documents")
     of_all = F.struct(*[F.struct(*[F.lit(overall.ranges[m][e]).alias(e) for e in ("low", "high")]).alias(m) for m in MEASURES])
     languages = ranges(groups.groupBy("lang").agg(*merged)).select(
-        F.col("lang").alias("language"), F.col("documents").alias("in_language"), F.col("ranges").alias("of_language")
+        F.col("lang").alias("language"), _blended(F.col("documents"), F.col("ranges"), of_all).alias("of_language")
     )
     return (
         ranges(groups)
         .join(languages, F.col("lang").eqNullSafe(F.col("language")))
-        .select(
-            "lang",
-            "source",
-            F.when(F.col("documents") >= MIN_GROUP, F.col("ranges"))
-            .when(F.col("in_language") >= MIN_GROUP, F.col("of_language"))
-            .otherwise(of_all)
-            .alias("ranges"),
-        )
+        .select("lang", "source", _blended(F.col("documents"), F.col("ranges"), F.col("of_language")).alias("ranges"))
     )
 
 
