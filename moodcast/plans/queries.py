@@ -21,6 +21,7 @@ from moodcast.functions.times import BUCKET_WIDTHS
 from moodcast.operators import audience as AU
 from moodcast.operators import bucket_index as BI
 from moodcast.operators import features as FE
+from moodcast.operators import insights as IN
 from moodcast.operators import keywords as KW
 from moodcast.operators import messages as M
 from moodcast.operators import metrics as MT
@@ -47,6 +48,8 @@ PREVIEW_ROWS = 5
 SPREAD_HOURS = 3
 WINDOW_HOURS = 3
 RANDOM_SAMPLE_SEED = 424242
+READERS_ZONE = "America/New_York"
+NEW_KEYWORD = "bridge"
 
 
 def _raw(spark, data_dir):
@@ -182,6 +185,16 @@ def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return AU.suggest_keywords(M.posts(_raw(spark, data_dir), terms.topic), [terms.topic, *terms.keywords])
 
 
+def keyword_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours with at least three times a keyword's usual posts, and how many authors wrote them."""
+    return IN.keyword_surges(_posts(spark, data_dir), _terms(spark, data_dir).keywords)
+
+
+def training_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many words of the keyword posts the training data lacks."""
+    return IN.training_coverage(keyword_posts(spark, data_dir), _binary_rows(spark, data_dir))
+
+
 def purge_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived posts without those that delete notices withdraw."""
     base = fresh_dir(spark, "purged")
@@ -275,6 +288,16 @@ def keyword_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return KW.tag_keywords(_published(spark, data_dir), terms.keywords).select("ts", "tweet", "prediction", "keyword")
 
 
+def daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each keyword's posts, positive share and busiest hour per local day."""
+    return IN.daily_digest(_published(spark, data_dir), _terms(spark, data_dir).keywords, READERS_ZONE)
+
+
+def sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that most set each keyword's positive and negative posts apart."""
+    return IN.sentiment_drivers(_published(spark, data_dir), _terms(spark, data_dir).keywords)
+
+
 def spread_keyword_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed hourly keyword counts copied to their own and the next two hours."""
     terms = _terms(spark, data_dir)
@@ -415,6 +438,29 @@ def republish_late_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return PB.read_published(spark, published_path)
 
 
+def backfill_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch one more keyword and publish what only it finds; all published rows afterwards."""
+    published_path, index_path, watch_path = (fresh_dir(spark, name) for name in ("published", "bucket-index", "watch-terms"))
+    PB.write_published(_published(spark, data_dir), published_path)
+    PB.write_index(BI.newest_entries(_index(spark, data_dir)), index_path)
+    SV.store_watch_terms(read_table(spark, data_dir, "watch_terms"), watch_path)
+    SV.backfill_keyword(spark, _raw(spark, data_dir), published_path, index_path, watch_path, _model(spark, data_dir), NEW_KEYWORD)
+    return PB.read_published(spark, published_path)
+
+
+def pick_posts_to_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 500 texts that the model is least certain about, queued for labelling by hand."""
+    path = fresh_dir(spark, "label-queue-csv")
+    return SV.queue_for_labels(keyword_posts(spark, data_dir), _binary_rows(spark, data_dir), _model(spark, data_dir), path)
+
+
+def rescore_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all published posts again; how many labels changed per hour."""
+    path = fresh_dir(spark, "published")
+    PB.write_published(_published(spark, data_dir), path)
+    return SV.rescore_history(spark, path, _model(spark, data_dir))
+
+
 def bootstrap_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the whole service from empty storage; one row per published hour."""
     raw = read_table_stream(spark, data_dir, "raw_messages")
