@@ -56,10 +56,11 @@ def daily_digest(published: DataFrame, keywords: Sequence[str], zone: str) -> Da
         "keyword",
         (F.col("positive") + F.col("negative")).alias("posts"),
         "positive",
-        F.struct((F.col("positive") + F.col("negative")).alias("posts"), (-F.col("ts")).alias("earlier"), start.alias("start")).alias("hour"),
+        (-F.col("ts")).alias("earlier"),
+        start.alias("start"),
     )
     days = hours.groupBy("day", "keyword").agg(
-        F.sum("posts").alias("posts"), F.sum("positive").alias("positive"), F.max("hour").alias("peak")
+        F.sum("posts").alias("posts"), F.sum("positive").alias("positive"), F.max(F.struct("posts", "earlier", "start")).alias("peak")
     )
     return days.select(
         "day",

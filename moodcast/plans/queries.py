@@ -23,6 +23,7 @@ from moodcast.operators import bucket_index as BI
 from moodcast.operators import features as FE
 from moodcast.operators import insights as IN
 from moodcast.operators import keywords as KW
+from moodcast.operators import mentions as MN
 from moodcast.operators import messages as M
 from moodcast.operators import metrics as MT
 from moodcast.operators import repeats as RP
@@ -190,6 +191,11 @@ def keyword_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     return IN.keyword_surges(_posts(spark, data_dir), _terms(spark, data_dir).keywords)
 
 
+def rank_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts by their standing in the network of mentions."""
+    return MN.account_standing(MN.mention_links(_raw(spark, data_dir), _terms(spark, data_dir).topic))
+
+
 def training_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many words of the keyword posts the training data lacks."""
     return IN.training_coverage(keyword_posts(spark, data_dir), _binary_rows(spark, data_dir))

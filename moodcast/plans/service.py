@@ -14,7 +14,7 @@ from moodcast.operators import keywords as KW
 from moodcast.operators import messages as M
 from moodcast.plans import jobs as J
 from moodcast.plans import models as MD
-from moodcast.session import exclusive_writer, fresh_dir
+from moodcast.session import exclusive_writer, written_down
 from moodcast.sources import published as PB
 from moodcast.sources.tables import WatchTerms, read_topic_stream
 from moodcast.sources.upserts import read_upserts, upsert
@@ -24,13 +24,6 @@ from moodcast.streaming import jobs as SJ
 WATCH_TERMS = "term_id bigint, term string, kind string, added_at timestamp"
 
 
-def _written_down(rows: DataFrame, name: str) -> DataFrame:
-    """Rows stored in the work folder and read back, so that tables they come from can be replaced."""
-    path = fresh_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def bootstrap(spark: SparkSession, raw_stream: DataFrame, lines: DataFrame, terms: WatchTerms, base: str) -> DataFrame:
     """Start the service with empty stores under ``base``, and report each published hour.
 
@@ -70,7 +63,7 @@ def republish_late_hours(
         )
         rows = J.scored_keyword_posts(posts.join(late, "ts", "left_semi"), terms, model).select("ts", "tweet", "prediction")
         # Written down first, because the hours to repair follow from the index that is replaced below.
-        rows = _written_down(rows, "repaired")
+        rows = written_down(rows, "repaired")
         lease.check()
         PB.write_published(rows, published_path)
         newest = F.timestamp_micros(F.lit(raw.agg(F.unix_micros(F.max("broker_ts"))).first()[0]))
@@ -111,13 +104,13 @@ def backfill_keyword(
         published = PB.read_published(spark, published_path)
         missing = found.select(F.col("hour_ts").alias("ts"), "tweet").exceptAll(published.select("ts", "tweet"))
         scored = model.transform(missing.withColumn("sentence", clean_text(F.col("tweet")))).select("ts", "tweet", "prediction")
-        new = _written_down(scored, "backfilled")
+        new = written_down(scored, "backfilled")
         hours = new.select("ts").distinct()
-        whole = _written_down(published.join(hours, "ts", "left_semi").unionByName(new), "backfilled-hours")
+        whole = written_down(published.join(hours, "ts", "left_semi").unionByName(new), "backfilled-hours")
         lease.check()
         PB.write_published(whole, published_path)
         entries = BI.build_entries(new).join(PB.read_index(spark, index_path), "ts", "left_anti")
-        PB.write_index(_written_down(entries, "new-entries"), index_path)
+        PB.write_index(written_down(entries, "new-entries"), index_path)
         number = max(r.term_id for r in watched) + 1
         row = spark.createDataFrame([(number, keyword, "keyword")], "term_id bigint, term string, kind string")
         store_watch_terms(row.withColumn("added_at", F.current_timestamp()), watch_path)
@@ -139,7 +132,7 @@ def queue_for_labels(posts: DataFrame, training_rows: DataFrame, model: Pipeline
         .limit(n)
     )
     ranked = chosen.withColumn("queue_rank", F.row_number().over(Window.orderBy(doubt, "sentence")))
-    queue = _written_down(ranked.select("queue_rank", "sentence", "tweet", "posts", "positive_probability"), "label-queue")
+    queue = written_down(ranked.select("queue_rank", "sentence", "tweet", "posts", "positive_probability"), "label-queue")
     # One record is one line, so line ends inside a text become spaces.
     lines = queue.orderBy("queue_rank").select(
         F.col("queue_rank").alias("row_id"),
@@ -160,7 +153,7 @@ def rescore_history(spark: SparkSession, published_path: str, model: PipelineMod
     with exclusive_writer(spark, published_path) as lease:
         posts = PB.read_published(spark, published_path).withColumnRenamed("prediction", "old")
         scored = model.transform(posts.withColumn("sentence", clean_text(F.col("tweet"))))
-        scored = _written_down(scored.select("ts", "tweet", "old", "prediction"), "rescored")
+        scored = written_down(scored.select("ts", "tweet", "old", "prediction"), "rescored")
         lease.check()
         PB.write_published(scored, published_path)
     before, after = F.col("old") != 0, F.col("prediction") != 0

@@ -43,7 +43,8 @@ def test_surges_match_a_scan(spark, odd):
 def test_surges_count_silent_hours(spark):
     # A made-up log: steady posts, then one more than usual, then silence.
     hours = [h for h in range(30) for _ in range(1 if h < 29 else 3)] + [60]
-    posts = spark.createDataFrame([(h * HOUR, None, "A FERRY") for h in hours] + [(0, 1, "other")], "hour_ts long, user_id long, tweet string")
+    rows = [(h * HOUR, None, "A FERRY") for h in hours] + [(0, 1, "other")]
+    posts = spark.createDataFrame(rows, "hour_ts long, user_id long, tweet string")
     got = rows_of(IN.keyword_surges(posts, ["ferry"]))
     assert sorted(got) == [(29 * HOUR, "ferry", 3, 1.0, 0), (60 * HOUR, "ferry", 1, 0.0, 0)]
     assert IN.keyword_surges(posts.limit(0), ["ferry"]).count() == 0
@@ -52,14 +53,15 @@ def test_surges_count_silent_hours(spark):
 def test_digest_follows_daylight_saving(spark):
     spring, autumn = 1772946000, 1793505600  # midnight in New York on 8 March and 1 November 2026, in summer time for the latter
     rows = [(spring + h * HOUR, "ferry", 1.0) for h in range(24)] + [(autumn + h * HOUR, "ferry", 0.0) for h in (1, 2, 2)]
-    got = {(str(r.day), r.posts, r.peak_hour, r.peak_posts) for r in IN.daily_digest(spark.createDataFrame(rows, "ts long, tweet string, prediction double"), ["ferry"], "America/New_York").collect()}
-    assert got == {
+    published = spark.createDataFrame(rows, "ts long, tweet string, prediction double")
+    digest = IN.daily_digest(published, ["ferry"], "America/New_York").collect()
+    assert {(str(r.day), r.posts, r.peak_hour, r.peak_posts) for r in digest} == {
         ("2026-03-08", 23, "08-Mar-2026 12:00AM", 1),
         ("2026-03-09", 1, "09-Mar-2026 12:00AM", 1),
         ("2026-11-01", 3, "01-Nov-2026 01:00AM", 2),
     }
     with pytest.raises(ValueError, match="unknown time zone"):
-        IN.daily_digest(spark.createDataFrame(rows, "ts long, tweet string, prediction double"), ["ferry"], "Mars/Olympus")
+        IN.daily_digest(published, ["ferry"], "Mars/Olympus")
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -74,7 +76,8 @@ def test_drivers_match_exact_fractions(spark, request, folder):
         if len(sizes) < 2:
             continue
         counts = {kind: Counter(w for k, words in found if k == kind for w in words) for kind in (True, False)}
-        lead = {w: Fraction(counts[True][w], sizes[True]) - Fraction(counts[False][w], sizes[False]) for w in {*counts[True], *counts[False]}}
+        shares = {kind: {w: Fraction(n, sizes[kind]) for w, n in counts[kind].items()} for kind in counts}
+        lead = {w: shares[True].get(w, 0) - shares[False].get(w, 0) for w in {*shares[True], *shares[False]}}
         for name, sign in (("Positive", 1), ("Negative", -1)):
             ranked = sorted((w for w in lead if sign * lead[w] > 0), key=lambda w: (-sign * lead[w], w.encode()))[:10]
             want |= {(keyword, name, k, w, counts[True][w], counts[False][w]) for k, w in enumerate(ranked, 1)}
@@ -85,7 +88,8 @@ def test_drivers_match_exact_fractions(spark, request, folder):
 def test_coverage_matches_a_scan(spark, odd):
     known = {w for r in Q.remove_stop_words(spark, odd).collect() for w in r.base_words}
     want = defaultdict(lambda: [0, 0, 0])
-    for r in FE.base_words(Q.keyword_posts(spark, odd)).select(F.date_format("created_at", "yyyy-MM-dd").alias("day"), "base_words").collect():
+    posts = FE.base_words(Q.keyword_posts(spark, odd))
+    for r in posts.select(F.date_format("created_at", "yyyy-MM-dd").alias("day"), "base_words").collect():
         words = [w for w in r.base_words if w]
         for k, n in enumerate((1, len(words), sum(w not in known for w in words))):
             want[r.day][k] += n
@@ -106,7 +110,8 @@ def test_new_model_changes_predictions_only(spark, sf0001):
 
 
 def test_new_keyword_adds_what_only_it_finds(spark, sf0001):
-    published, raw, model = read_table(spark, sf0001, "published_posts"), read_table(spark, sf0001, "raw_messages"), Q._model(spark, sf0001)
+    published, raw = (read_table(spark, sf0001, name) for name in ("published_posts", "raw_messages"))
+    model = Q._model(spark, sf0001)
     paths = [fresh_dir(spark, name) for name in ("published", "bucket-index", "watch-terms")]
     PB.write_published(published, paths[0])
     SV.store_watch_terms(read_table(spark, sf0001, "watch_terms"), paths[2])
