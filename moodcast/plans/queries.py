@@ -37,7 +37,14 @@ from moodcast.plans import service as SV
 from moodcast.session import fresh_dir
 from moodcast.sources import archive as AR
 from moodcast.sources import published as PB
-from moodcast.sources.tables import load_watch_terms, read_table, read_table_stream, table_path
+from moodcast.sources.tables import (
+    RAW_MESSAGES,
+    load_watch_terms,
+    read_files_stream,
+    read_table,
+    read_table_stream,
+    table_path,
+)
 from moodcast.streaming import jobs as SJ
 
 # Defaults of the scheduled jobs.
@@ -48,6 +55,7 @@ CHOSEN_HOUR = 1773090000
 PREVIEW_ROWS = 5
 SPREAD_HOURS = 3
 WINDOW_HOURS = 3
+LOG_SLICES = 4
 RANDOM_SAMPLE_SEED = 424242
 READERS_ZONE = "America/New_York"
 NEW_KEYWORD = "bridge"
@@ -516,6 +524,24 @@ def ingest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return AR.archive_posts(AR.read_archive(spark, f"{base}/archive")).select("tweet", "sentence", "created_at")
 
 
+def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived posts per day, and the number of files that hold them before and after merging small files.
+
+    The log arrives in slices, as from a live source.  The archive is merged halfway, the stream goes on,
+    and a second merge takes in what came later; its report is returned.
+    """
+    base, topic, raw = fresh_dir(spark, "compacted"), _terms(spark, data_dir).topic, _raw(spark, data_dir)
+    middle = raw.agg(F.percentile_approx("broker_ts", 0.5)).first()[0]
+    later = F.coalesce(F.col("broker_ts") > lit(middle), lit(False))
+    for arrived in (raw.where(~later), raw.where(later)):
+        arrived.repartitionByRange(LOG_SLICES, "broker_ts").write.mode("append").parquet(f"{base}/log")
+        stream = read_files_stream(spark, f"{base}/log", RAW_MESSAGES, batch_bytes=1)
+        SJ.run_to_end(SJ.ingest(stream, topic, f"{base}/archive", f"{base}/_checkpoint"))
+        files = AR.compact(spark, f"{base}/archive")
+    posts = AR.read_archive(spark, f"{base}/archive").groupBy("date").agg(F.count(lit(1)).alias("posts"))
+    return posts.join(files, "date").select(F.col("date").alias("day"), "posts", "files_before", "files_after")
+
+
 def publish_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log through the topic filter into a keyless message sink."""
     topic = _terms(spark, data_dir).topic

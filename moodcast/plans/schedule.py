@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodcast.plans import jobs as J
 from moodcast.plans import models as MD
+from moodcast.sources import archive as AR
 from moodcast.sources.tables import RAW_MESSAGES, WatchTerms, read_files_stream, read_kafka_stream
 from moodcast.sources.upserts import read_upserts, upsert
 from moodcast.streaming import jobs as SJ
@@ -91,15 +92,29 @@ def refresh_due(spark: SparkSession, settings: Settings, now: dt.datetime) -> in
     return published
 
 
+def merge_due(spark: SparkSession, settings: Settings, now: dt.datetime) -> bool:
+    """Merge the archive's small files if that has not been done on this UTC day; returns whether it was due."""
+    progress, today = f"{settings.storage}/progress", int(now.timestamp()) // 86400 * 86400
+    done = read_upserts(spark, progress, PROGRESS, ["job"]).where("job = 'merge'").first()
+    if done and done.done_until >= today:
+        return False
+    AR.compact(spark, f"{settings.storage}/archive")
+    upsert(spark.createDataFrame([("merge", today)], PROGRESS), progress, PROGRESS, ["job"])
+    return True
+
+
 def run_once(spark: SparkSession, settings: Settings, now: dt.datetime | None = None) -> int:
-    """Archive all messages that are there, then make up for the refreshes that are due."""
+    """Archive all messages that are there, then do the refreshes and the daily merge that are due."""
     with SJ.recorded_batches(spark, SJ.INGEST_METRICS, f"{settings.storage}/batches"):
         SJ.run_to_end(_ingest(spark, settings, available_now=True))
-    return refresh_due(spark, settings, now or dt.datetime.now(dt.timezone.utc))
+    now = now or dt.datetime.now(dt.timezone.utc)
+    published = refresh_due(spark, settings, now)
+    merge_due(spark, settings, now)
+    return published
 
 
 def run_service(spark: SparkSession, settings: Settings) -> None:
-    """Archive messages as they arrive, and refresh whenever it is due, until the ingest stream ends."""
+    """Archive messages as they arrive, and refresh and merge files whenever due, until the ingest stream ends."""
     with SJ.recorded_batches(spark, SJ.INGEST_METRICS, f"{settings.storage}/batches"):
         ingest = _ingest(spark, settings, available_now=False)
         try:
@@ -107,7 +122,9 @@ def run_service(spark: SparkSession, settings: Settings) -> None:
                 step = settings.refresh_minutes * 60
                 if ingest.awaitTermination(step - time.time() % step):
                     break
-                refresh_due(spark, settings, dt.datetime.now(dt.timezone.utc))
+                now = dt.datetime.now(dt.timezone.utc)
+                refresh_due(spark, settings, now)
+                merge_due(spark, settings, now)
         finally:
             ingest.stop()
     if ingest.exception():
