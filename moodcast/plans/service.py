@@ -109,7 +109,8 @@ def backfill_keyword(
         whole = written_down(published.join(hours, "ts", "left_semi").unionByName(new), "backfilled-hours")
         lease.check()
         PB.write_published(whole, published_path)
-        entries = BI.build_entries(new).join(PB.read_index(spark, index_path), "ts", "left_anti")
+        # All hours with such posts, as an interrupted run may have published some without an entry.
+        entries = BI.build_entries(found.select(F.col("hour_ts").alias("ts"))).join(PB.read_index(spark, index_path), "ts", "left_anti")
         PB.write_index(written_down(entries, "new-entries"), index_path)
         number = max(r.term_id for r in watched) + 1
         row = spark.createDataFrame([(number, keyword, "keyword")], "term_id bigint, term string, kind string")

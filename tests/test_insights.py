@@ -130,6 +130,23 @@ def test_new_keyword_adds_what_only_it_finds(spark, sf0001):
         SV.backfill_keyword(spark, raw, *paths, model, " ")
 
 
+def test_interrupted_keyword_backfill_can_be_repeated(spark, sf0001, monkeypatch):
+    raw, model = read_table(spark, sf0001, "raw_messages"), Q._model(spark, sf0001)
+    published = read_table(spark, sf0001, "published_posts")
+    hour = published.agg(F.min("ts")).first()[0]
+    paths = [fresh_dir(spark, name) for name in ("published", "bucket-index", "watch-terms")]
+    PB.write_published(published.where(F.col("ts") == hour), paths[0])
+    SV.store_watch_terms(read_table(spark, sf0001, "watch_terms"), paths[2])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(PB, "write_index", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        SV.backfill_keyword(spark, raw, *paths, model, "the")
+    rows = Counter(rows_of(PB.read_published(spark, paths[0])))
+    SV.backfill_keyword(spark, raw, *paths, model, "the")
+    assert Counter(rows_of(PB.read_published(spark, paths[0]))) == rows
+    indexed = {r.ts for r in PB.read_index(spark, paths[1]).collect()}
+    assert len(indexed) > 1 and indexed >= {row[0] for row in rows} - {hour}
+
+
 def test_label_queue(spark, sf0001):
     path, rows = fresh_dir(spark, "queue"), TD.binary_training_rows(read_table(spark, sf0001, "training_lines"))
     posts, model = Q._posts(spark, sf0001), Q._model(spark, sf0001)
