@@ -7,10 +7,14 @@ nowhere); both behaviours are intended.
 Tallies are one wide aggregation per hour: two conditional counts per keyword, combined
 map-side before the shuffle, then unpivoted to one row per hour and keyword.  Every keyword
 gets a row for every hour, so the zero-filling needs no join.
+
+Lists of more than ``WIDE_KEYWORDS`` keywords would make that row too wide.  They are matched through an index of
+their first characters instead, with the same results.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +23,9 @@ from pyspark.sql.window import Window
 
 from moodcast.functions.text import contains_any
 
+WIDE_KEYWORDS = 100
+INDEXED_CHARACTERS = 3
+
 
 def filter_keywords(df: DataFrame, keywords: Sequence[str], column: str = "sentence") -> DataFrame:
     """Rows whose lower-cased ``column`` holds any keyword as a substring."""
@@ -38,9 +45,35 @@ def matched_keywords(text: Column, keywords: Sequence[str]) -> Column:
 
 def tag_keywords(df: DataFrame, keywords: Sequence[str], text: str = "tweet") -> DataFrame:
     """One row per input row and keyword found in its text (column ``keyword``)."""
+    if len(keywords) > WIDE_KEYWORDS:
+        return _tag_by_index(df, keywords, text)
     return df.withColumn("keyword", F.explode(matched_keywords(F.col(text), keywords)))
 
 
+def _tag_by_index(df: DataFrame, keywords: Sequence[str], text: str) -> DataFrame:
+    """Look up the characters at each position of a text among the first characters of all keywords.
+
+    A keyword counts at its first place in the text, so once for each row.  The list comes from the caller's memory,
+    so it is small enough to send to every task.
+    """
+    first = min(INDEXED_CHARACTERS, *map(len, keywords))
+    index = df.sparkSession.createDataFrame([(k, k[:first]) for k in dict.fromkeys(keywords)], "keyword string, _start string")
+    low = F.lower(F.col(text))
+    places = df.withColumn("_at", F.explode(F.sequence(F.lit(1), F.greatest(F.char_length(low), F.lit(1)))))
+    starts = places.withColumn("_start", F.substring(low, F.col("_at"), F.lit(first)))
+    found = starts.join(F.broadcast(index), "_start").where(F.position(F.col("keyword"), low) == F.col("_at"))
+    return found.select(*df.columns, "keyword")
+
+
+def _tally_by_index(df: DataFrame, keywords: Sequence[str], group: list[str], text: str, is_negative: Column) -> DataFrame:
+    all_keywords = F.from_json(F.lit(json.dumps(list(dict.fromkeys(keywords)))), "array<string>")
+    zeros = df.select(*group).distinct().select(*group, F.explode(all_keywords).alias("keyword"))
+    counts = [F.count_if(~is_negative).alias("positive"), F.count_if(is_negative).alias("negative")]
+    found = _tag_by_index(df, keywords, text).groupBy(*group, "keyword").agg(*counts)
+    both = found.unionByName(zeros.withColumns({"positive": F.lit(0), "negative": F.lit(0)}))
+    return both.groupBy(*group, "keyword").agg(F.sum("positive").alias("positive"), F.sum("negative").alias("negative"))
+
+
 def _counts_by_keyword(keywords: Sequence[str], text: str, is_negative: Column) -> list[Column]:
     low = F.lower(F.col(text))
     out = []
@@ -75,6 +108,8 @@ def keyword_tally(
     keyword its lower-cased text holds.  Output: group columns, keyword, positive, negative.
     """
     is_negative = F.col(prediction) == 0
+    if len(keywords) > WIDE_KEYWORDS:
+        return _tally_by_index(df, keywords, list(group), text, is_negative)
     wide = df.groupBy(*group).agg(*_counts_by_keyword(keywords, text, is_negative))
     return unpivot_counts(wide, list(group), keywords)
 
