@@ -4,13 +4,25 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
+from array import array
 from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
-
-from moodcast.llm import credentials, decontamination, line_dedup, quality_rules
+from tokenizers import Tokenizer
+
+from moodcast.llm import (
+    credentials,
+    decontamination,
+    jaccard_groups,
+    language_id,
+    line_dedup,
+    packing,
+    quality_model,
+    quality_rules,
+)
 
 SPACE = " \t\n\v\f\r"
 ASCII_LOWER = {code: code + 32 for code in range(65, 91)}
@@ -106,3 +118,51 @@ def test_benchmark_passages(spark, odd, texts):
     columns = ["n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
     assert any(row[-1] for row in want.values())
     assert results(decontamination.benchmark_contamination(spark, odd), *columns) == want
+
+
+def test_components_of_similar_documents(spark, odd, texts):
+    sets = {}
+    for doc, text in texts.items():
+        words = WORD.findall((text or "").translate(ASCII_LOWER))
+        sets[doc] = {tuple(words[k : k + 4]) for k in range(max(1, len(words) - 3))} if words else set()
+    holders, component = defaultdict(list), {doc: doc for doc in texts}
+    for doc in sorted(sets):
+        shared = Counter(other for shingle in sets[doc] for other in holders[shingle])
+        for other, n in shared.items():
+            if 100 * n >= 85 * (len(sets[doc]) + len(sets[other]) - n) and component[doc] != component[other]:
+                low, high = sorted((component[doc], component[other]))
+                component = {d: low if c == high else c for d, c in component.items()}
+        for shingle in sets[doc]:
+            holders[shingle].append(doc)
+    want = {doc: (len(sets[doc]), component[doc]) for doc in texts}
+    assert any(doc != first for doc, first in component.items())
+    assert results(jaccard_groups.word_shingle_links(spark, odd), "n_shingles", "component_id") == want
+
+
+def test_packed_pieces_hold_every_token_once(spark, odd, texts):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokens = {doc: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for doc, text in texts.items()}
+    reached, sequences = Counter(), defaultdict(list)
+    for row in packing.packed_documents(spark, odd).orderBy("doc_id", "start").collect():
+        piece = tokens[row.doc_id][row.start : row.start + row.length]
+        assert row.start == reached[row.doc_id] and row.length == len(piece) > 0
+        assert row.ids_crc32 == zlib.crc32(array("I", piece).tobytes()) and row.doc_tokens == len(tokens[row.doc_id])
+        reached[row.doc_id] += row.length
+        sequences[row.sequence_id].append((row.offset, row.length))
+    assert reached == {doc: len(ids) for doc, ids in tokens.items()}
+    for pieces in sequences.values():
+        ends = [0, *(offset + length for offset, length in sorted(pieces))]
+        assert [offset for offset, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= 2048
+
+
+def test_learned_scores_cover_every_document(spark, odd, texts):
+    quality = results(quality_model.document_scores(spark, odd), "held_out", "score", "predicted")
+    languages = results(language_id.document_languages(spark, odd), "held_out", "lang_pred", "score")
+    assert set(quality) == set(languages) == set(texts)
+    for doc, text in texts.items():
+        key = zlib.crc32(str(doc).encode())
+        held_out, score, predicted = quality[doc]
+        assert held_out == (key % 3 == 1) and 0 <= score <= 1 and predicted == (score >= 0.5)
+        held_out, language, score = languages[doc]
+        assert held_out == (key % 5 == 0) and 0 <= score <= 1
+        assert (language == "und") == (not any(c.isalpha() for c in text or ""))
