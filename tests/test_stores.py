@@ -6,6 +6,7 @@ import tempfile
 from glob import glob
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from moodcast import session
@@ -122,3 +123,11 @@ def test_kafka_source_options(spark):
         "maxOffsetsPerTrigger": "500",
         "failOnDataLoss": "false",
     }
+
+
+def test_rows_to_store_are_made_side_by_side(spark):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    path, schema = fresh_dir(spark, "upserts"), "k long, task long"
+    upsert(spark.range(8, numPartitions=4).select(F.col("id").alias("k"), task("id").alias("task")), path, schema, ["k"])
+    assert read_upserts(spark, path, schema, ["k"]).select("task").distinct().count() == 4
+    assert spark.read.parquet(path).select("_metadata.file_path").distinct().count() == 1
