@@ -33,6 +33,8 @@ def test_related_words_have_closer_vectors(spark):
     raw = {v.word: v.vector.toArray() for v in model.getVectors().collect()}
     got = [row.vector for row in mean.collect()]
     assert np.allclose(got[0], (2 * raw["sea1"] + raw["law2"]) / 3, atol=1e-6) and got[1] == [0.0] * 20
+    # Known words are counted once a row, not once for each of the vector's values.
+    assert mean._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
 def test_rare_words_have_no_vector(spark):
