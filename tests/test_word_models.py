@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from moodcast.operators import features as FE
 from moodcast.operators.linear_svm import fit_linear_svm
 from moodcast.operators.training_data import BINARY_HEADER
+from moodcast.plans import models as MD
 from moodcast.plans import selection as SL
 from moodcast.session import fresh_dir
 
@@ -79,6 +80,12 @@ def test_best_model_is_saved(spark, lines):
     assert [r.prediction for r in SL.load_text_model(spark, path).score(text).collect()] == [1.0, 0.0]
 
 
+def test_forest_rows_are_spread_over_partitions(spark, lines, monkeypatch):
+    monkeypatch.setattr(MD, "ROWS_PER_FIT_PARTITION", 300)
+    scored = MD.train_random_forest(lines.coalesce(1))
+    assert scored.select(F.spark_partition_id()).distinct().count() == 5
+
+
 @pytest.mark.parametrize("kind", list(SL.CANDIDATES))
 def test_saved_models_predict_the_same(spark, lines, kind):
     rows = lines.where("line_no > 0").select("line_no", F.split("line", ",")[1].cast("int").alias("label"), F.split("line", ",")[3].alias("body"))
