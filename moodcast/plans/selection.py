@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer, Word2VecModel
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from moodcast.functions.text import clean_text, squeeze_whitespace
 from moodcast.operators import features as FE
 from moodcast.operators import training_data as TD
 from moodcast.operators.linear_svm import LinearModel, fit_linear_svm
+from moodcast.operators.word_vectors import WordVectors, load_word_vectors
 from moodcast.plans import models as MD
 from moodcast.session import path_exists
 
@@ -29,7 +30,7 @@ class TextModel:
 
     cleaner: str
     pipeline: PipelineModel | None = None
-    words: Word2VecModel | None = None
+    words: WordVectors | None = None
     linear: LinearModel | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def load_text_model(spark: SparkSession, path: str) -> TextModel:
     settings = spark.read.parquet(f"{path}/settings").first()
     if path_exists(spark, f"{path}/pipeline"):
         return TextModel(settings.cleaner, PipelineModel.load(f"{path}/pipeline"))
-    words = Word2VecModel.load(f"{path}/words") if path_exists(spark, f"{path}/words") else None
+    words = load_word_vectors(spark, f"{path}/words") if path_exists(spark, f"{path}/words") else None
     return TextModel(settings.cleaner, words=words, linear=LinearModel(settings.weights, settings.intercept))
 
 
@@ -70,7 +71,7 @@ def _hash_logistic(train: DataFrame) -> TextModel:
     return TextModel("clean", MD.sentiment_pipeline().fit(_with_sentence(train, "clean")))
 
 
-def _word_vectors(train: DataFrame, cleaner: str, min_count: int = 100) -> tuple[Word2VecModel | None, DataFrame]:
+def _word_vectors(train: DataFrame, cleaner: str, min_count: int = 100) -> tuple[WordVectors | None, DataFrame]:
     words = FE.base_words(_with_sentence(train, cleaner)).persist(StorageLevel.MEMORY_AND_DISK)
     model = FE.fit_word2vec(words, min_count=min_count, seed=MD.SAMPLE_SEED)
     vectors = FE.mean_word_vectors(words, model).select("line_no", "label", "vector").persist(StorageLevel.MEMORY_AND_DISK)

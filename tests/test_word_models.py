@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -44,6 +45,33 @@ def test_rare_words_have_no_vector(spark):
     assert [r.vector for r in FE.mean_word_vectors(df, None, vector_size=3).collect()] == [[0.0] * 3] * 2
 
 
+def test_near_words_are_counted_by_distance(spark):
+    r = random.Random(5)
+    known = ["a", "b", "c", "d"]
+    rows = [r.choices([*known, "rare"], k=r.randint(0, 12)) for _ in range(200)]
+    want = Counter()
+    for row in ([w for w in row if w in known] for row in rows):
+        for i, word in enumerate(row):
+            for j in range(max(0, i - 5), min(len(row), i + 6)):
+                want[word, row[j]] += (6 - abs(i - j)) * (i != j)
+    df = spark.createDataFrame([(row,) for row in [*rows, None]], "base_words array<string>")
+    got = Counter()
+    for near in FE.neighbours(df, "base_words", known).collect():
+        for other, weight in zip(near.others, near.weights):
+            got[known[near.word], known[other]] += weight
+    assert got == want
+
+
+def test_learning_reads_counts_instead_of_rows(spark):
+    r = random.Random(4)
+    df = spark.createDataFrame([(r.choices("abcdefgh", k=6),) for _ in range(500)], "base_words array<string>")
+    once = FE.fit_word2vec(df, vector_size=10, min_count=1)
+    # Ten times the rows have the same shares of near words, in whatever order and partitions they come.
+    often = FE.fit_word2vec(df.crossJoin(spark.range(10)).repartition(7), vector_size=10, min_count=1)
+    vectors = [dict(zip(m.words, m.vectors)) for m in (once, often)]
+    assert all(np.allclose(vectors[0][w], vectors[1][w]) for w in "abcdefgh")
+
+
 def test_svm_errs_as_rarely_as_a_full_optimiser(spark):
     r = np.random.default_rng(1)
     x = r.normal(size=(4000, 10)) * np.logspace(-3, 1, 10)
