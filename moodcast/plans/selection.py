@@ -97,15 +97,19 @@ def _linear_svm(train: DataFrame) -> TextModel:
 
 def _random_forest(train: DataFrame) -> TextModel:
     """Labels numbered by frequency, few-valued features as categories, ten trees, and the label restored."""
-    text = Pipeline(stages=[FE.tokenizer(), FE.stop_words_remover(), FE.hashing_tf(1000)])
-    labelled = _with_sentence(train, "clean").withColumn("label_s", F.col("label").cast("string"))
-    labels = StringIndexer(inputCol="label_s", outputCol="indexed_label").fit(labelled)
+    text = PipelineModel([FE.tokenizer(), FE.stop_words_remover(), FE.hashing_tf(1000)])
+    hashed = text.transform(_with_sentence(train, "clean")).select(F.col("label").cast("string").alias("label_s"), "features")
+    # The indexers and the forest read all rows several times.
+    hashed = hashed.persist(StorageLevel.MEMORY_AND_DISK)
+    labels = StringIndexer(inputCol="label_s", outputCol="indexed_label").fit(hashed)
     categories = VectorIndexer(inputCol="features", outputCol="indexed_features", maxCategories=4, handleInvalid="keep")
     forest = RandomForestClassifier(
         labelCol="indexed_label", featuresCol="indexed_features", numTrees=10, seed=MD.SAMPLE_SEED
     )
     restored = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels.labels)
-    return TextModel("clean", Pipeline(stages=[text, categories, forest, restored]).fit(labels.transform(labelled)))
+    fitted = Pipeline(stages=[categories, forest, restored]).fit(labels.transform(hashed))
+    hashed.unpersist()
+    return TextModel("clean", PipelineModel([text, fitted]))
 
 
 CANDIDATES: dict[str, Callable[[DataFrame], TextModel]] = {
